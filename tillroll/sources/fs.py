@@ -48,3 +48,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    p, fs = _path(spark, path)
+    fs.mkdirs(p)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst``; a single metadata operation on HDFS and local disk."""
+    s, fs = _path(spark, src)
+    d, _ = _path(spark, dst)
+    return bool(fs.rename(s, d))
