@@ -6,9 +6,9 @@ whole row means grouping on every column, which reads every column. The
 tables declare a cheaper equivalent where they can:
 
 * ``buyers``, ``purchases``, ``purchase_items`` and ``payments`` have a key
-  whose equal values only ever come from copies of one row, so grouping on
-  that key alone gives the distinct rows, and only the columns an analysis
-  needs are read;
+  whose equal values only ever come from copies of one row, so the distinct
+  (key + needed columns) are the distinct rows, and only the columns an
+  analysis needs are read;
 * ``sellers``, ``products`` and ``category_names`` hold each key once, so
   they have no repeats at all;
 * ``geolocation`` and ``reviews`` have no such key and are deduplicated on
@@ -47,8 +47,11 @@ def distinct_rows(df: DataFrame, spec: TableSpec, columns: list[str] | None = No
     if spec.name in UNIQUE_TABLES:
         return df.select(*wanted)
     if spec.copy_key:
+        # Equal keys mean equal rows, so distinct (key + needed columns) is the
+        # distinct rows projected. Grouping on all selected columns keeps it a
+        # hash aggregate and lets filters on any of them move below it.
         keep = list(dict.fromkeys(list(spec.copy_key) + wanted))
-        return df.select(*keep).dropDuplicates(list(spec.copy_key)).select(*wanted)
+        return df.select(*keep).distinct().select(*wanted)
     return df.distinct().select(*wanted)
 
 
