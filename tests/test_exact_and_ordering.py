@@ -39,8 +39,11 @@ def _reference(n, d, s):
                           .filter(lambda x: x != 0)), min_size=1, max_size=30))
 def test_ratio_matches_exact_fractions(spark, pairs):
     df = spark.createDataFrame(pairs, "n long, d long")
+    want = [_reference(n, d, 2) for n, d in pairs]
     got = [r.v for r in df.select(ratio(F.col("n"), F.col("d"), 2).alias("v")).collect()]
-    assert got == [_reference(n, d, 2) for n, d in pairs]
+    assert got == want
+    as_text = [r.v for r in df.select(ratio("n", "d", 2).alias("v")).collect()]
+    assert as_text == want
 
 
 def test_elapsed_seconds_ignores_session_zone(spark):

@@ -24,7 +24,23 @@ _WIDE = "decimal(38,0)"
 
 
 def _as_column(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    if isinstance(x, Column):
+        return x
+    return F.expr(x) if isinstance(x, str) else F.lit(x)
+
+
+def _ratio_sql(num: str, den: str, scale: int, result_precision: int) -> str:
+    """The same expression as :func:`ratio` as SQL text, parsed in one call."""
+    n = f"CAST(({num}) AS DECIMAL(38,6))"
+    d = f"CAST(({den}) AS DECIMAL(38,6))"
+    two = "CAST(2 AS DECIMAL(38,0))"
+    factor = f"CAST({10 ** scale} AS DECIMAL(38,0))"
+    q = f"CAST((({two} * abs({n}) * {factor} + abs({d})) div ({two} * abs({d}))) AS DECIMAL(38,0))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    unit = (f"CAST('0.{'0' * (scale - 1)}1' AS DECIMAL({scale + 1},{scale}))" if scale
+            else "CAST(1 AS DECIMAL(1,0))")
+    value = f"CAST({signed} * {unit} AS DECIMAL({result_precision},{scale}))"
+    return f"CASE WHEN {d} = 0 THEN NULL ELSE {value} END"
 
 
 def _as_decimal(c: Column) -> Column:
@@ -36,8 +52,11 @@ def ratio(num, den, scale: int = 2, result_precision: int = 20) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places.
 
     NULL when ``den`` is 0 or either side is NULL. Both sides may be integer
-    or decimal columns; the result is ``decimal(result_precision, scale)``.
+    or decimal columns, or SQL expressions given as text (built in one call);
+    the result is ``decimal(result_precision, scale)``.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_ratio_sql(num, den, scale, result_precision))
     n = _as_decimal(_as_column(num))
     d = _as_decimal(_as_column(den))
     factor = F.lit(Decimal(10) ** scale).cast(_WIDE)
@@ -52,6 +71,8 @@ def ratio(num, den, scale: int = 2, result_precision: int = 20) -> Column:
 
 def pct(num, den, scale: int = 2) -> Column:
     """``100·num/den`` rounded half away from zero; NULL if ``den`` is 0."""
+    if isinstance(num, str) and isinstance(den, str):
+        return ratio(f"CAST(({num}) AS DECIMAL(38,6)) * 100", den, scale)
     return ratio(_as_column(num).cast("decimal(38,6)") * 100, den, scale)
 
 

@@ -52,4 +52,4 @@ def period_growth(df: DataFrame, keys: Sequence[str], period: str, value: str,
     w = Window.partitionBy(*keys).orderBy(F.col(period).asc())
     prev = F.lag(value).over(w)
     return df.withColumn(prev_name, prev) \
-        .withColumn(growth_name, pct(F.col(value) - F.col(prev_name), F.col(prev_name)))
+        .withColumn(growth_name, pct(f"`{value}` - `{prev_name}`", f"`{prev_name}`"))

@@ -111,8 +111,8 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
         F.sum("review_score").alias("score_total"),
         F.count_if(F.col("review_score") <= 2).alias("low")) \
         .select("category", F.col("reviews").cast("bigint"),
-                exact_mean(F.col("score_total"), F.col("reviews"), 2).alias("avg_score"),
-                pct(F.col("low"), F.col("reviews")).alias("low_score_pct"))
+                exact_mean("`score_total`", "`reviews`", 2).alias("avg_score"),
+                pct("`low`", "`reviews`").alias("low_score_pct"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -59,7 +59,7 @@ def cohort_retention(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     return sized.select(
         "cohort_month", F.col("cohort_users").cast("bigint"), "month_number",
         F.col("retained_users").cast("bigint"),
-        pct(F.col("retained_users"), F.col("cohort_users")).alias("retention_pct"))
+        pct("`retained_users`", "`cohort_users`").alias("retention_pct"))
 
 
 def cohort_matrix(retention: DataFrame, offsets: int = MATRIX_OFFSETS) -> DataFrame:
@@ -89,9 +89,9 @@ def cohort_revenue_retention(purchases: DataFrame, buyers: DataFrame,
         F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
     first = F.max(F.when(F.col("month_number") == 0, F.col("revenue"))) \
         .over(Window.partitionBy("cohort_month"))
-    return grouped.select(
+    return grouped.withColumn("first_revenue", first).select(
         "cohort_month", "month_number", F.col("orders").cast("bigint"), "revenue",
-        pct(F.col("revenue"), first).alias("revenue_pct_of_first"))
+        pct("revenue", "first_revenue").alias("revenue_pct_of_first"))
 
 
 def approx_cohort_retention(purchases: DataFrame, buyers: DataFrame,

@@ -69,7 +69,7 @@ def gmv_concentration(paying: DataFrame, cuts=CUTS) -> DataFrame:
     return sums.select(
         *(F.col(f"top_{c}_pct_gmv").cast("decimal(38,2)").alias(f"top_{c}_pct_gmv") for c in cuts),
         F.col("total_gmv").cast("decimal(38,2)").alias("total_gmv"),
-        *(pct(F.col(f"top_{c}_pct_gmv"), F.col("total_gmv")).alias(f"top_{c}_pct_share")
+        *(pct(f"top_{c}_pct_gmv", "total_gmv").alias(f"top_{c}_pct_share")
           for c in cuts))
 
 

@@ -46,11 +46,11 @@ def funnel_rates(counts: DataFrame) -> DataFrame:
     return counts.select(
         *(c(n).cast("bigint").alias(n) for n in
           ("purchased", "approved", "shipped", "delivered", "canceled")),
-        pct(c("approved"), c("purchased")).alias("approve_rate_pct"),
-        pct(c("shipped"), c("approved")).alias("ship_rate_pct"),
-        pct(c("delivered"), c("shipped")).alias("deliver_rate_pct"),
-        pct(c("delivered"), c("purchased")).alias("overall_conversion_pct"),
-        pct(c("canceled"), c("purchased")).alias("cancel_rate_pct"),
+        pct("approved", "purchased").alias("approve_rate_pct"),
+        pct("shipped", "approved").alias("ship_rate_pct"),
+        pct("delivered", "shipped").alias("deliver_rate_pct"),
+        pct("delivered", "purchased").alias("overall_conversion_pct"),
+        pct("canceled", "purchased").alias("cancel_rate_pct"),
     )
 
 
@@ -61,7 +61,7 @@ def monthly_funnel(purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchased"),
                  F.count("order_delivered_customer_date").alias("delivered"))
             .select("month", "purchased", "delivered",
-                    pct(F.col("delivered"), F.col("purchased")).alias("delivery_rate_pct"))
+                    pct("`delivered`", "`purchased`").alias("delivery_rate_pct"))
             .orderBy(F.col("month").asc_nulls_last()))
 
 
@@ -77,7 +77,7 @@ def state_monthly_funnel(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchased"),
                  F.count("order_delivered_customer_date").alias("delivered"))
             .select("customer_state", "month", "purchased", "delivered",
-                    pct(F.col("delivered"), F.col("purchased")).alias("delivery_rate_pct")))
+                    pct("`delivered`", "`purchased`").alias("delivery_rate_pct")))
 
 
 def late_delivery_monthly(purchases: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def late_delivery_monthly(purchases: DataFrame) -> DataFrame:
                  F.count_if(late).alias("late"),
                  F.sum(F.when(late, delay)).alias("delay_total"))
             .select("month", "delivered", "late",
-                    pct(F.col("late"), F.col("delivered")).alias("late_rate_pct"),
-                    exact_mean(F.col("delay_total"), F.col("late"), 1)
+                    pct("`late`", "`delivered`").alias("late_rate_pct"),
+                    exact_mean("`delay_total`", "`late`", 1)
                     .cast("decimal(20,1)").alias("avg_delay_days")))
 
 

@@ -29,8 +29,8 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     grand = per_type.agg(F.sum("total_value").alias("grand_total"))
     return per_type.crossJoin(F.broadcast(grand)).select(
         "payment_type", "payments", "orders", "total_value",
-        pct(F.col("total_value"), F.col("grand_total")).alias("value_share_pct"),
-        exact_mean(F.col("inst_total"), F.col("inst_count"), 2).alias("avg_installments"))
+        pct("`total_value`", "`grand_total`").alias("value_share_pct"),
+        exact_mean("`inst_total`", "`inst_count`", 2).alias("avg_installments"))
 
 
 def _money(c: str):

@@ -61,15 +61,15 @@ def repeat_intervals(gaps: DataFrame) -> DataFrame:
         F.sum("seconds").alias("total"),
         F.min("seconds").alias("low"),
         F.max("seconds").alias("high"))
-    day = F.lit(DAY_SECONDS)
+    day = str(DAY_SECONDS)
     return stats.crossJoin(F.broadcast(middle)).select(
         F.col("repeat_orders").cast("bigint"), F.col("repeat_buyers").cast("bigint"),
-        ratio(F.col("total"), F.col("repeat_orders") * day, 1)
+        ratio("total", f"repeat_orders * {day}", 1)
         .cast("decimal(20,1)").alias("avg_days_between_orders"),
-        ratio(F.col("middle_sum"), day * 2, 1).cast("decimal(20,1)")
+        ratio("middle_sum", f"2 * {day}", 1).cast("decimal(20,1)")
         .alias("median_days_between_orders"),
-        ratio(F.col("low"), day, 1).cast("decimal(20,1)").alias("min_days"),
-        ratio(F.col("high"), day, 1).cast("decimal(20,1)").alias("max_days"))
+        ratio("low", day, 1).cast("decimal(20,1)").alias("min_days"),
+        ratio("high", day, 1).cast("decimal(20,1)").alias("max_days"))
 
 
 def approx_repeat_gap_median(gaps: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -89,7 +89,7 @@ def repeat_rate(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     return per_person.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_users"),
         F.count_if(F.col("orders") > 1).cast("bigint").alias("repeat_users")) \
-        .withColumn("repeat_rate_pct", pct(F.col("repeat_users"), F.col("total_users")))
+        .withColumn("repeat_rate_pct", pct("`repeat_users`", "`total_users`"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Remove a checkpoint's files once nothing references its data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
