@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -58,10 +57,6 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 
 def norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
     if isinstance(value, Decimal):
         return value.normalize() if value == value else value
     if isinstance(value, (date, datetime)):
@@ -69,17 +64,28 @@ def norm(value):
     return value
 
 
+def _coarse(row):
+    """Sort key: floats rounded coarsely so near-equal values sort together."""
+    return tuple((0, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9,
+                                                                   abs_tol=1e-9)
+    return a == b
+
+
 def norm_rows(rows) -> list[tuple]:
     return [tuple(norm(v) for v in row) for row in rows]
 
 
 def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
+    """Equal as lists (``ordered``) or multisets; floats match to 1e-9."""
     a = norm_rows(spark_rows)
     b = norm_rows(duck_rows)
-    if ordered:
-        assert a == b
-    else:
-        ca, cb = Counter(a), Counter(b)
-        missing = list((cb - ca).elements())[:5]
-        extra = list((ca - cb).elements())[:5]
-        assert ca == cb, f"missing from Spark: {missing}; extra in Spark: {extra}"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
+    if not ordered:
+        a, b = sorted(a, key=_coarse), sorted(b, key=_coarse)
+    for x, y in zip(a, b):
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), (x, y)
