@@ -12,7 +12,8 @@ not scale. Instead:
    must read one frozen copy, and the copy survives a lost executor;
 4. count rows per partition (one small row per partition reaches the driver)
    and turn the counts into starting offsets;
-5. position = offset of the row's partition + index inside it.
+5. position = offset of the row's partition + index inside it; the offsets
+   table has one row per partition, a bound known before it is broadcast.
 
 Every step is a built-in operator. A heavy tie spreads over many partitions
 because the key includes a unique tie-breaker.
@@ -46,15 +47,15 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id()))
     frozen = ranged.checkpoint(eager=True)
-    sizes = {r[0]: r[1] for r in frozen.groupBy(_PART).count().collect()}
-    n_parts = max(sizes) + 1 if sizes else 1
+    sizes = sorted((r[0], r[1]) for r in frozen.groupBy(_PART).count().collect())
     offsets, running = [], 0
-    for p in range(n_parts):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*(F.lit(o).cast("long") for o in offsets)), F.col(_PART) + 1)
+    for part, size in sizes:
+        offsets.append((part, running))
+        running += size
+    table = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, __offset long")
     local = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), _LOW_BITS)
-    out = frozen.withColumn(name, offset + local).drop(_PART, _ROW)
+    out = frozen.join(F.broadcast(table), _PART) \
+        .withColumn(name, F.col("__offset") + local).drop(_PART, _ROW, "__offset")
     return out, running
 
 

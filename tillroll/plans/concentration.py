@@ -41,6 +41,15 @@ def cut_position(n: int, cut: int) -> int:
     return (cut * (n - 1)) // 100 if n > 0 else 0
 
 
+def _at_least(threshold, found: bool):
+    """Inside a cut: NULL spend (ranked first) always; others when >= the threshold."""
+    if not found:
+        return F.lit(False)
+    if threshold is None:
+        return F.col("spend").isNull()
+    return F.col("spend").isNull() | (F.col("spend") >= F.lit(threshold))
+
+
 def customer_spend_rank(paying: DataFrame) -> DataFrame:
     """Rank and percent rank of every paying person by spend."""
     ranked, n = tie_rank(paying.select("customer_unique_id", "spend"), "spend", _spend_order(),
@@ -56,14 +65,12 @@ def gmv_concentration(paying: DataFrame, cuts=CUTS) -> DataFrame:
     population = paying.select("customer_unique_id", "spend")
     ranked, n = global_positions(population, _spend_order() + _id_order(), "__pos")
     positions = {c: cut_position(n, c) for c in cuts}
-    picked = ranked.where(F.col("__pos").isin(sorted(set(positions.values()))))
-    thresholds = picked.agg(*(
-        agg for c, p in positions.items() for agg in (
-            F.max(F.when(F.col("__pos") == p, F.col("spend"))).alias(f"v{c}"),
-            F.max(F.when(F.col("__pos") == p, F.col("spend").isNull())).alias(f"null{c}"))))
-    inside = {c: F.col("spend").isNull()
-              | (~F.col(f"null{c}") & (F.col("spend") >= F.col(f"v{c}"))) for c in cuts}
-    sums = population.crossJoin(F.broadcast(thresholds)).agg(
+    # At most one row per cut reaches the driver: the spend at each cut position.
+    picked = {r["__pos"]: r["spend"] for r in
+              ranked.where(F.col("__pos").isin(sorted(set(positions.values()))))
+              .select("__pos", "spend").collect()}
+    inside = {c: _at_least(picked.get(p), p in picked) for c, p in positions.items()}
+    sums = population.agg(
         *(F.sum(F.when(inside[c], F.col("spend"))).alias(f"top_{c}_pct_gmv") for c in cuts),
         F.sum("spend").alias("total_gmv"))
     return sums.select(

@@ -24,10 +24,9 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         F.sum("payment_value").cast("decimal(38,2)").alias("total_value"),
         F.sum("payment_installments").alias("inst_total"),
         F.count("payment_installments").alias("inst_count"))
-    # The grand total is a one-row aggregate of the per-type rows; the same
-    # per-type exchange feeds both sides.
-    grand = per_type.agg(F.sum("total_value").alias("grand_total"))
-    return per_type.crossJoin(F.broadcast(grand)).select(
+    # The grand total is a scalar subquery over the per-type rows.
+    grand = per_type.agg(F.sum("total_value")).scalar()
+    return per_type.withColumn("grand_total", grand).select(
         "payment_type", "payments", "orders", "total_value",
         pct("`total_value`", "`grand_total`").alias("value_share_pct"),
         exact_mean("`inst_total`", "`inst_count`", 2).alias("avg_installments"))

@@ -53,8 +53,8 @@ def repeat_intervals(gaps: DataFrame) -> DataFrame:
                                  [F.col("seconds").asc(), F.col("order_id").asc()], "__pos")
     lo, hi = (n - 1) // 2, n // 2
     middle = ranked.where(F.col("__pos").isin(sorted({lo, hi}))).agg(
-        (F.sum(F.when(F.col("__pos") == lo, F.col("seconds")))
-         + F.sum(F.when(F.col("__pos") == hi, F.col("seconds")))).alias("middle_sum"))
+        F.sum(F.when(F.col("__pos") == lo, F.col("seconds")))
+        + F.sum(F.when(F.col("__pos") == hi, F.col("seconds")))).scalar()
     stats = secs.agg(
         F.count(F.lit(1)).alias("repeat_orders"),
         F.count_distinct("customer_unique_id").alias("repeat_buyers"),
@@ -62,7 +62,7 @@ def repeat_intervals(gaps: DataFrame) -> DataFrame:
         F.min("seconds").alias("low"),
         F.max("seconds").alias("high"))
     day = str(DAY_SECONDS)
-    return stats.crossJoin(F.broadcast(middle)).select(
+    return stats.withColumn("middle_sum", middle).select(
         F.col("repeat_orders").cast("bigint"), F.col("repeat_buyers").cast("bigint"),
         ratio("total", f"repeat_orders * {day}", 1)
         .cast("decimal(20,1)").alias("avg_days_between_orders"),

@@ -35,9 +35,8 @@ def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products with more than ``share`` of all item rows with a product."""
     named = items.where(F.col("product_id").isNotNull())
     counts = named.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = named.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)) \
-        .where(F.col("n") > F.col("total") * F.lit(share)) \
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n") > total * F.lit(share)) \
         .select("product_id", F.col("n").cast("double").alias("approx_items"))
 
 
