@@ -21,6 +21,7 @@ import json
 import os
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ REPORT_SCHEMA = "table_name string, rows_read bigint, repeats bigint, kept bigin
                 "quarantined bigint"
 
 
-def _failed_rules(reasons: list[Column]) -> Column:
+def failed_rules(reasons: list[Column]) -> Column:
+    """The non-NULL entries of a list of rule-name expressions, as an array."""
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
@@ -60,7 +62,7 @@ def split_table(name: str, raw: DataFrame, kept_parents: Mapping[str, DataFrame]
         reasons.append(F.when(F.col(ref.child_column).isNotNull() & F.col(flag).isNull(),
                               F.lit(f"references:{ref.child_column}->"
                                     f"{ref.parent_table}.{ref.parent_column}")))
-    return rows.select(*spec.column_names, _failed_rules(reasons).alias("failed_rules"))
+    return rows.select(*spec.column_names, failed_rules(reasons).alias("failed_rules"))
 
 
 def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
@@ -69,12 +71,15 @@ def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -
     report = []
     for name in TABLE_NAMES:
         raw = tables[name]
-        split = split_table(name, raw, kept_tables)
+        # Both outputs come from one evaluation of the split; a lost cached
+        # block is recomputed from its (deterministic) lineage.
+        split = split_table(name, raw, kept_tables).persist(StorageLevel.MEMORY_AND_DISK)
         kept_path = table_path(os.path.join(out, "kept"), name)
         bad_path = table_path(os.path.join(out, "quarantined"), name)
         split.where(F.size("failed_rules") == 0).drop("failed_rules") \
             .write.mode("errorifexists").parquet(kept_path)
         split.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(bad_path)
+        split.unpersist()
         kept_tables[name] = spark.read.parquet(kept_path)
         rows_read = raw.count()
         kept = kept_tables[name].count()
