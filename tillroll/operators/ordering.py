@@ -100,18 +100,6 @@ def tie_rank(df: DataFrame, value: str, order: Sequence[Column], tiebreak: Seque
     return out, n
 
 
-def values_at_positions(df: DataFrame, order: Sequence[Column], positions: Sequence[int],
-                        columns: Sequence[str]) -> DataFrame:
-    """The rows at the given 0-based positions of a total order.
-
-    Used for exact order statistics (median, cut points). Only the selected
-    rows leave the frozen, sorted table.
-    """
-    ranked, _ = global_positions(df.select(*columns), order, "__pos")
-    wanted = sorted(set(int(p) for p in positions))
-    return ranked.where(F.col("__pos").isin(wanted)) if wanted else ranked.limit(0)
-
-
 def previous_in_order(df: DataFrame, entity: str, order: Sequence[Column],
                       carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """For every row, columns ``carry`` of the preceding row of the same entity.

@@ -9,8 +9,6 @@ written once.
 
 from __future__ import annotations
 
-from tillroll.schemas import TABLES
-
 
 def distinct_table(name: str) -> str:
     """A derived table of the distinct rows of ``name``, aliased as ``name``."""
@@ -40,7 +38,3 @@ def pct(num: str, den: str) -> str:
 def cents(money: str) -> str:
     """An exact money amount as integer cents."""
     return f"CAST(({money}) * 100 AS HUGEINT)"
-
-
-def view_names() -> tuple[str, ...]:
-    return tuple(TABLES)
