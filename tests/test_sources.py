@@ -54,3 +54,27 @@ def test_malformed_record_fails_the_read(spark, tmp_path, bad):
     _write(path, HEADER + "r0,o0,4,t,m,2018-01-01 00:00:00,\n" + bad)
     with pytest.raises(Exception):
         read_table_csv(spark, path, "reviews").collect()
+
+
+def test_csv_exports_load_and_publish(spark, odd_dir, tmp_path):
+    from tillroll.operators.quarantine import kept_folder, quarantine
+    from tillroll.plans.loading import raw_tables
+    from tillroll.sources.csv import write_csv
+    from tillroll.sources.snapshot import snapshot_counts
+    out = str(tmp_path / "q")
+    quarantine(spark, raw_tables(spark, odd_dir), out)
+    clean = raw_tables(spark, kept_folder(out))
+    src = str(tmp_path / "csv")
+    for name, df in clean.items():
+        write_csv(df, os.path.join(src, f"{name}.csv"))
+    result = load(spark, src, str(tmp_path / "target"), fmt="csv")
+    assert result.action == "loaded" and all(r[3] for r in result.report)
+    counts = snapshot_counts(spark, result.snapshot)
+    assert counts == {name: df.count() for name, df in clean.items()}
+
+
+def test_register_views(spark, small_dir):
+    from tillroll.sources.tables import register_views
+    register_views(spark, small_dir, distinct=True)
+    n = spark.sql("SELECT count(*) AS n FROM purchases").first().n
+    assert n == read_table(spark, small_dir, "purchases").distinct().count()

@@ -120,3 +120,28 @@ def previous_in_order(df: DataFrame, entity: str, order: Sequence[Column],
     return joined.select(
         *(F.col(c) for c in df.columns),
         *(F.when(same, F.col(prefix + c)).alias(prefix + c) for c in carry))
+
+
+def global_rank(df: DataFrame, value: str, order: Sequence[Column],
+                tiebreak: Sequence[Column]) -> DataFrame:
+    """``rank`` and ``percent_rank`` of every row over the whole table.
+
+    ``percent_rank = (rank - 1) / (n - 1)``, and 0 when there is one row.
+    """
+    ranked, n = tie_rank(df, value, order, tiebreak, "rank")
+    percent = ((F.col("rank") - 1).cast("double") / F.lit(float(n - 1))) if n > 1 \
+        else F.lit(0.0)
+    return ranked.withColumn("percent_rank", percent.cast("double"))
+
+
+def event_gaps(df: DataFrame, entity: str, ts: str, tiebreak: str) -> DataFrame:
+    """Previous event time per entity and the elapsed days since it.
+
+    Adds ``prev_<ts>`` (NULL for an entity's first event) and
+    ``days_since_prev`` (seconds / 86400, a double). Events at one instant are
+    ordered by ``tiebreak`` and give 0.
+    """
+    order = [F.col(entity).asc(), F.col(ts).asc(), F.col(tiebreak).asc()]
+    prev = previous_in_order(df, entity, order, [ts])
+    seconds = (F.col(ts) - F.col(f"prev_{ts}")).cast("interval second").cast("decimal(20,6)")
+    return prev.withColumn("days_since_prev", seconds.cast("double") / 86400.0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import pct
 from tillroll.operators.customers import customer_metrics, paying_customers
-from tillroll.operators.ordering import global_positions, tie_rank
+from tillroll.operators.ordering import global_positions, global_rank
 from tillroll.plans import sqltext as q
 from tillroll.sources.tables import Tables
 
@@ -52,12 +52,9 @@ def _at_least(threshold, found: bool):
 
 def customer_spend_rank(paying: DataFrame) -> DataFrame:
     """Rank and percent rank of every paying person by spend."""
-    ranked, n = tie_rank(paying.select("customer_unique_id", "spend"), "spend", _spend_order(),
+    ranked = global_rank(paying.select("customer_unique_id", "spend"), "spend", _spend_order(),
                          _id_order())
-    denominator = F.lit(float(max(n - 1, 1)))
-    percent = (F.col("rank") - 1).cast("double") / denominator if n > 1 else F.lit(0.0)
-    return ranked.select("customer_unique_id", "spend", "rank",
-                         percent.cast("double").alias("percent_rank"))
+    return ranked.select("customer_unique_id", "spend", "rank", "percent_rank")
 
 
 def gmv_concentration(paying: DataFrame, cuts=CUTS) -> DataFrame:

@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import elapsed_days, elapsed_seconds
+from tillroll.functions.dates import elapsed_seconds
 from tillroll.functions.exact import pct, ratio
 from tillroll.operators.customers import person_orders
-from tillroll.operators.ordering import global_positions, previous_in_order
+from tillroll.operators.ordering import event_gaps, global_positions
 from tillroll.plans import sqltext as q
 from tillroll.sources.tables import Tables
 
@@ -29,14 +29,10 @@ def order_gaps(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Every dated order with the person's previous order time and the gap in days."""
     dated = person_orders(purchases.where(F.col("order_purchase_timestamp").isNotNull()),
                           buyers, "order_purchase_timestamp")
-    order = [F.col("customer_unique_id").asc(), F.col("order_purchase_timestamp").asc(),
-             F.col("order_id").asc()]
-    prev = previous_in_order(dated, "customer_unique_id", order, ["order_purchase_timestamp"])
-    return prev.select(
+    gaps = event_gaps(dated, "customer_unique_id", "order_purchase_timestamp", "order_id")
+    return gaps.select(
         "customer_unique_id", "order_id", "order_purchase_timestamp",
-        F.col("prev_order_purchase_timestamp").alias("prev_order_ts"),
-        elapsed_days("prev_order_purchase_timestamp", "order_purchase_timestamp")
-        .alias("days_since_prev"))
+        F.col("prev_order_purchase_timestamp").alias("prev_order_ts"), "days_since_prev")
 
 
 def gap_seconds(gaps: DataFrame) -> DataFrame:

@@ -71,3 +71,14 @@ class Tables:
 
     def rows(self, name: str, *columns: str) -> DataFrame:
         return distinct_rows(self.raw(name), TABLES[name], list(columns) or None)
+
+
+def register_views(spark: SparkSession, folder: str, distinct: bool = False) -> list[str]:
+    """Register the nine tables of ``folder`` as temporary views for SQL users.
+
+    With ``distinct`` the views hold each table's distinct rows.
+    """
+    tables = Tables(spark, folder)
+    for name in TABLES:
+        (tables.rows(name) if distinct else tables.raw(name)).createOrReplaceTempView(name)
+    return list(TABLES)
