@@ -97,3 +97,20 @@ def test_bucket_sizes_differ_by_at_most_one(spark):
     sizes = [r["count"] for r in quantile_score(df, [F.col("v"), F.col("id")], "s")
              .groupBy("s").count().collect()]
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 23
+
+
+def test_a_heavy_tie_spreads_over_partitions(spark):
+    # made-up scores: one value held by a third of 6,000 rows
+    rows = [(f"id{i:05d}", -1 if i % 3 == 0 else i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id string, v int").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        ranked, n = global_positions(df, [F.col("v").asc(), F.col("id").asc()], "p")
+        per_part = [r["count"] for r in ranked.where(F.col("v") == -1)
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert n == 6000 and sum(per_part) == 2000
+    assert len(per_part) > 1 and max(per_part) < 2000
