@@ -114,3 +114,10 @@ def test_a_heavy_tie_spreads_over_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert n == 6000 and sum(per_part) == 2000
     assert len(per_part) > 1 and max(per_part) < 2000
+
+
+def test_ratio_keeps_more_than_six_places(spark):
+    got = _one(spark, ratio(F.lit(D("-1.000000")), F.lit(3), 13, 38))
+    assert got == D("-0.3333333333333")
+    got = _one(spark, ratio("CAST(-1 AS DECIMAL(20,6))", "3", 13, 38))
+    assert got == D("-0.3333333333333")

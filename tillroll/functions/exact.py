@@ -21,6 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
+# The rounded quotient fits a long. Keeping it at 19 digits keeps the final
+# multiplication by 10^-scale within 38 digits, so Spark never trims the scale.
+_QUOTIENT = "decimal(19,0)"
 
 
 def _as_column(x) -> Column:
@@ -35,7 +38,7 @@ def _ratio_sql(num: str, den: str, scale: int, result_precision: int) -> str:
     d = f"CAST(({den}) AS DECIMAL(38,6))"
     two = "CAST(2 AS DECIMAL(38,0))"
     factor = f"CAST({10 ** scale} AS DECIMAL(38,0))"
-    q = f"CAST((({two} * abs({n}) * {factor} + abs({d})) div ({two} * abs({d}))) AS DECIMAL(38,0))"
+    q = f"CAST((({two} * abs({n}) * {factor} + abs({d})) div ({two} * abs({d}))) AS DECIMAL(19,0))"
     signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
     unit = (f"CAST('0.{'0' * (scale - 1)}1' AS DECIMAL({scale + 1},{scale}))" if scale
             else "CAST(1 AS DECIMAL(1,0))")
@@ -62,7 +65,7 @@ def ratio(num, den, scale: int = 2, result_precision: int = 20) -> Column:
     factor = F.lit(Decimal(10) ** scale).cast(_WIDE)
     top = F.lit(2).cast(_WIDE) * F.abs(n) * factor + F.abs(d)
     bottom = F.lit(2).cast(_WIDE) * F.abs(d)
-    q = F.call_function("div", top, bottom).cast(_WIDE)
+    q = F.call_function("div", top, bottom).cast(_QUOTIENT)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale else F.lit(Decimal(1))
     value = (signed * unit).cast(f"decimal({result_precision},{scale})")
