@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +46,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
               .sortWithinPartitions(*order)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id()))
-    # Writing a checkpoint evaluates its input a second time; keeping the sorted
-    # partitions for that one write saves re-reading and re-sorting the shuffle.
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     frozen = ranged.checkpoint(eager=True)
-    ranged.unpersist()
     sizes = sorted((r[0], r[1]) for r in frozen.groupBy(_PART).count().collect())
     offsets, running = [], 0
     for part, size in sizes:
