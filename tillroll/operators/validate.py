@@ -46,7 +46,7 @@ def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
                        .alias("violations"))
 
 
-def column_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
+def column_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row with a NULL count per required column and an over-length count
     per limited column, from a single pass over the table."""
     aggs = [F.count_if(F.col(c).isNull()).alias(f"nn::{c}") for c in spec.required]
@@ -54,7 +54,7 @@ def column_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _unpivot_checks(row: DataFrame, spec: TableSpec) -> DataFrame:
+def _unpivot_counts(row: DataFrame, spec: TableSpec) -> DataFrame:
     entries = [F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("target"),
                         F.col(f"`nn::{c}`").cast("bigint").alias("violations"))
                for c in spec.required]
@@ -142,7 +142,7 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
                 F.lit(",".join(spec.key)).alias("target"), "violations"))
         if spec.required or spec.max_length:
-            parts.append(_unpivot_checks(column_checks(tables[name], spec), spec))
+            parts.append(_unpivot_counts(column_counts(tables[name], spec), spec))
     for ref in REFERENCES:
         counted = check_reference(tables[ref.child_table], ref.child_column,
                                   tables[ref.parent_table], ref.parent_column)
