@@ -121,3 +121,16 @@ def test_ratio_keeps_more_than_six_places(spark):
     assert got == D("-0.3333333333333")
     got = _one(spark, ratio("CAST(-1 AS DECIMAL(20,6))", "3", 13, 38))
     assert got == D("-0.3333333333333")
+
+
+@pytest.mark.parametrize("n,ties,parts", [(1, 1, 1), (90, 3, 4), (1200, 7, 8)])
+def test_percent_rank_matches_spark_window(spark, n, ties, parts):
+    from tillroll.operators.ordering import global_rank
+    df = spark.createDataFrame(_values(n, ties), "id string, v int").repartition(parts)
+    ours = {r.id: (r.rank, r.percent_rank) for r in
+            global_rank(df, "v", [F.col("v").desc_nulls_first()], [F.col("id").asc()]).collect()}
+    w = Window.orderBy(F.col("v").desc_nulls_first())
+    theirs = {r.id: (r.rk, r.pr) for r in
+              df.select("id", F.rank().over(w).alias("rk"), F.percent_rank().over(w).alias("pr"))
+              .collect()}
+    assert ours == theirs
