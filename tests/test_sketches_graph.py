@@ -1,4 +1,7 @@
+import random
+
 from tests.conftest import duck
+from tillroll.operators import graph
 from tillroll.plans import concentration, copurchase, sketches
 
 
@@ -72,3 +75,17 @@ def test_components_on_a_chain(spark):
     got = {r.product_id: (r.component_id, r.component_size)
            for r in copurchase.copurchase_components(items).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "z": ("z", 1)}
+
+
+def test_long_chain_with_random_ids_needs_few_rounds(spark, monkeypatch):
+    ids = list(range(1000))
+    random.Random(7).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    nodes = spark.range(1001).withColumnRenamed("id", "node")
+    rounds = []
+    one_round = graph._one_round
+    monkeypatch.setattr(graph, "_one_round", lambda *a: rounds.append(1) or one_round(*a))
+    sizes = {r.component: r["count"] for r in
+             graph.connected_components(nodes, edges).groupBy("component").count().collect()}
+    assert sizes == {0: 1000, 1000: 1}
+    assert len(rounds) < 20
