@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.llm.letters import encode, pieces
+from tillroll.llm.letters import encode, pieces, with_results
 from tillroll.sources.tables import table_path
 
 DIMENSIONS = 512
@@ -143,19 +144,16 @@ def fit_profiles(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Pro
 
 
 def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``.
+    """``docs`` with ``lang_pred`` and ``score``, from ``text`` alone.
 
     ``lang_pred`` is ``und`` and the score 0 where the text is null or has no letters.
     """
     names = [*profiles.languages, UNKNOWN]
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best, score = identify(batch.column(1).to_pylist(), profiles)
-            yield pa.record_batch([batch.column(0), pa.array([names[i] for i in best], pa.string()),
-                                   pa.array(score)], names=["doc_id", "lang_pred", "score"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    def predict(texts: list[str | None]) -> list[pa.Array]:
+        best, score = identify(texts, profiles)
+        return [pa.array([names[i] for i in best], pa.string()), pa.array(score)]
+    return with_results(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, predict)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -167,5 +165,5 @@ def document_languages_query(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; fold 2 of 4 is held out of the training."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     profiles = fit_profiles(docs.where(fold(F.col("doc_id"), 4) != 2))
-    return predict_languages(docs, profiles).select(
+    return predict_languages(docs.select("doc_id", "text"), profiles).select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters encoded at once. A longer text is cut into pieces, so memory stays bounded.
 PIECE = 1_000_000
@@ -62,3 +66,22 @@ def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep[np.flatnonzero(np.diff(owner)) + 1] = True
     keep[0] = True
     return np.where(letter, codes, 0)[keep], owner[keep]
+
+
+def with_results(docs: DataFrame, new: dict[str, T.DataType],
+                 compute: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
+    """``docs`` with further columns that ``compute`` makes from each batch of texts.
+
+    The rows keep their order and place, so nothing is shuffled. Columns of
+    ``docs`` with a new column's name are replaced.
+    """
+    kept = docs.drop(*new).withColumn("text", F.col("text").cast("string"))
+    at = kept.columns.index("text")
+    names = [*kept.columns, *new]
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(n, t) for n, t in new.items())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = compute(batch.column(at).to_pylist())
+            yield pa.record_batch([*batch.columns, *found], names=names)
+    return kept.mapInArrow(run, schema)
