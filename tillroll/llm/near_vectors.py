@@ -174,15 +174,15 @@ def _compare(classes: DataFrame, count: int, threshold: float) -> DataFrame:
         close &= home[None, :]
         forest = Forest(len(units))
         forest.link(*np.nonzero(close))
-        return pa.table({"first": first, "links": close @ copies, "root": first[forest.root]})
+        found = np.flatnonzero(close.any(axis=1) | (forest.root != np.arange(len(units))))
+        return pa.table({"first": first[found], "links": (close @ copies)[found], "root": first[forest.root][found]})
 
     visited = classes.mapInArrow(
         visit, "label string, vector binary, first long, copies long, cells array<int>") \
         .select("label", "vector", "first", "copies", F.posexplode("cells").alias("place", "cell")) \
         .withColumn("home", F.col("place") == 0).drop("place")
     blocks = meet_in_blocks(visited, ["label", "cell"], "first", BLOCK_ROWS)
-    return blocks.groupBy("label", "cell", "low", "high").applyInArrow(links, "first long, links long, root long") \
-        .where((F.col("links") > 0) | (F.col("first") != F.col("root")))
+    return blocks.groupBy("label", "cell", "low", "high").applyInArrow(links, "first long, links long, root long")
 
 
 def near_embeddings_query(spark: SparkSession, folder: str) -> DataFrame:
