@@ -3,7 +3,8 @@ import os
 import pytest
 
 from tillroll.schemas import TABLE_NAMES
-from tillroll.sources.csv import read_table_csv
+from tillroll.functions.dates import hour_start
+from tillroll.sources.csv import read_csv, read_table_csv
 from tillroll.sources.snapshot import MissingInputs, current_snapshot, load
 from tillroll.sources.tables import read_table, table_path
 
@@ -78,3 +79,28 @@ def test_register_views(spark, small_dir):
     register_views(spark, small_dir, distinct=True)
     n = spark.sql("SELECT count(*) AS n FROM purchases").first().n
     assert n == read_table(spark, small_dir, "purchases").distinct().count()
+
+
+def test_csv_rejects_a_number_with_a_comma(spark, tmp_path):
+    path = str(tmp_path / "money.csv")
+    for value, right in (("1.50", True), ("", True), ("1,5", False)):
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f'id,price\na,"{value}"\n' if value else "id,price\na,\n")
+        rows = read_csv(spark, path, "id string, price decimal(12,2)")
+        if right:
+            assert str(rows.first().price) == (value or "None")
+        else:
+            with pytest.raises(Exception, match="price holds no number"):
+                rows.collect()
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # This local hour was skipped when clocks went forward.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        row = spark.sql("SELECT timestamp_ntz'2017-10-15 00:30:00' AS t").select(
+            hour_start("t").cast("string").alias("hour")).first()
+        assert row.hour == "2017-10-15 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -25,6 +25,12 @@ def week_start(ts) -> Column:
     return F.trunc(_col(ts).cast("date"), "week")
 
 
+def hour_start(ts) -> Column:
+    """Start of the wall-clock hour, whatever the session's time zone."""
+    day = _col(ts).cast("date").cast("timestamp_ntz")
+    return day + F.make_dt_interval(F.lit(0), F.hour(_col(ts)))
+
+
 def elapsed_seconds(start, end) -> Column:
     """Exact seconds from ``start`` to ``end`` as ``decimal(20,6)``."""
     return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")

@@ -13,7 +13,8 @@ wrong field count or an unparsable value fails the whole read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schemas import TABLES
@@ -50,8 +51,23 @@ WRITE_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Typed scan of a CSV file or folder; fails on any malformed record."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Typed scan of a CSV file or folder; fails on any malformed record.
+
+    Numbers are read as text and cast strictly: Spark's own CSV parser takes a
+    comma for a thousands separator and would read ``"1,5"`` as 15.
+    """
+    wanted = spark.createDataFrame([], schema).schema
+    text = T.StructType([T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.NumericType) else f
+                         for f in wanted])
+    return spark.read.options(**READ_OPTIONS).schema(text).csv(path).select(*(
+        _number(f) if isinstance(f.dataType, T.NumericType) else F.col(f.name) for f in wanted))
+
+
+def _number(field: T.StructField) -> Column:
+    value = F.col(field.name).try_cast(field.dataType)
+    problem = F.concat(F.lit(f"{field.name} holds no number: "), F.col(field.name))
+    return F.when(F.col(field.name).isNotNull() & value.isNull(), F.raise_error(problem).cast(field.dataType)) \
+        .otherwise(value).alias(field.name)
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -7,6 +7,8 @@ for the marker files that publish a snapshot.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +62,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     s, fs = _path(spark, src)
     d, _ = _path(spark, dst)
     return bool(fs.rename(s, d))
+
+
+def version_stamp() -> str:
+    """UTC time to the nanosecond as text that sorts by time, from one reading of the clock."""
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest:09d}"

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 import os
-import time
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,7 +49,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
+    stamp = fs.version_stamp()
     folder = os.path.join(root, f"{PREFIX}{stamp}-{os.urandom(4).hex()}")
     df.write.mode("errorifexists").parquet(folder)
     rows = spark.read.parquet(folder).count()

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -86,7 +85,7 @@ def snapshot_counts(spark: SparkSession, folder: str) -> dict[str, int]:
 
 
 def begin_snapshot(target: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
+    stamp = fs.version_stamp()
     return os.path.join(target, f"{PREFIX}{stamp}-{os.urandom(4).hex()}")
 
 
