@@ -56,8 +56,9 @@ def split_table(name: str, raw: DataFrame, kept_parents: Mapping[str, DataFrame]
         reasons.append(F.when(F.col("__dup"), F.lit("unique:" + ",".join(keys))))
     for i, ref in enumerate(r for r in REFERENCES if r.child_table == name):
         flag = f"__ref{i}"
-        parent_keys = kept_parents[ref.parent_table].select(
-            F.col(ref.parent_column).alias(flag)).distinct()
+        # Kept keys are unique. Without an aggregate on this side, a parent that very
+        # many rows refer to is split over tasks.
+        parent_keys = kept_parents[ref.parent_table].select(F.col(ref.parent_column).alias(flag))
         rows = rows.join(parent_keys, rows[ref.child_column] == parent_keys[flag], "left")
         reasons.append(F.when(F.col(ref.child_column).isNotNull() & F.col(flag).isNull(),
                               F.lit(f"references:{ref.child_column}->"
@@ -90,6 +91,8 @@ def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def kept_folder(out: str) -> str:
-    """Folder of the kept tables, laid out like a raw input folder."""
+def kept_folder(spark: SparkSession, out: str) -> str:
+    """Folder of the kept tables, laid out like a raw input folder; fails if it is incomplete."""
+    if not fs.exists(spark, os.path.join(out, MARKER)):
+        raise FileNotFoundError(f"{out} holds no complete split")
     return os.path.join(out, "kept")

@@ -67,7 +67,7 @@ def gmv_concentration(paying: DataFrame, cuts=CUTS) -> DataFrame:
               ranked.where(F.col("__pos").isin(sorted(set(positions.values()))))
               .select("__pos", "spend").collect()}
     inside = {c: _at_least(picked.get(p), p in picked) for c, p in positions.items()}
-    sums = population.agg(
+    sums = ranked.agg(
         *(F.sum(F.when(inside[c], F.col("spend"))).alias(f"top_{c}_pct_gmv") for c in cuts),
         F.sum("spend").alias("total_gmv"))
     return sums.select(

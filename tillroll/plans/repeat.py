@@ -44,14 +44,13 @@ def gap_seconds(gaps: DataFrame) -> DataFrame:
 
 def repeat_intervals(gaps: DataFrame) -> DataFrame:
     """One row of gap statistics; every gap weighs once."""
-    secs = gap_seconds(gaps)
-    ranked, n = global_positions(secs.select("seconds", "order_id"),
+    ranked, n = global_positions(gap_seconds(gaps),
                                  [F.col("seconds").asc(), F.col("order_id").asc()], "__pos")
     lo, hi = (n - 1) // 2, n // 2
     middle = ranked.where(F.col("__pos").isin(sorted({lo, hi}))).agg(
         F.sum(F.when(F.col("__pos") == lo, F.col("seconds")))
         + F.sum(F.when(F.col("__pos") == hi, F.col("seconds")))).scalar()
-    stats = secs.agg(
+    stats = ranked.agg(
         F.count(F.lit(1)).alias("repeat_orders"),
         F.count_distinct("customer_unique_id").alias("repeat_buyers"),
         F.sum("seconds").alias("total"),

@@ -31,6 +31,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in ``path``, sorted (empty if it does not exist)."""
+    p, fs = _path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one create call (it appears whole or not at all
     on stores with atomic object creation; on HDFS it is written then closed)."""
