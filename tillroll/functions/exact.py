@@ -54,7 +54,8 @@ def _as_decimal(c: Column) -> Column:
 def ratio(num, den, scale: int = 2, result_precision: int = 20) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places.
 
-    NULL when ``den`` is 0 or either side is NULL. Both sides may be integer
+    NULL when ``den`` is 0 or either side is NULL. Operands are taken with six
+    decimals, so the result is exact for money, counts and times. Both sides may be integer
     or decimal columns, or SQL expressions given as text (built in one call);
     the result is ``decimal(result_precision, scale)``.
     """

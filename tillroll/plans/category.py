@@ -47,10 +47,14 @@ def item_category_labels(items: DataFrame, products: DataFrame,
 
 def category_weekly_gmv(items: DataFrame, purchases: DataFrame, products: DataFrame,
                         category_names: DataFrame) -> DataFrame:
+    return weekly_revenue(label_items(items, products, category_names), purchases)
+
+
+def weekly_revenue(labelled: DataFrame, purchases: DataFrame) -> DataFrame:
+    """:func:`category_weekly_gmv` from items that already have their category."""
     orders = live_dated_orders(purchases).select(
         "order_id", week_start("order_purchase_timestamp").alias("week"))
-    labelled = label_items(items.join(orders, "order_id"), products, category_names)
-    weekly = labelled.groupBy("week", "category").agg(
+    weekly = labelled.join(orders, "order_id").groupBy("week", "category").agg(
         F.sum(item_revenue()).cast("decimal(38,2)").alias("gmv"),
         F.count(F.lit(1)).cast("bigint").alias("items_sold"))
     grown = period_growth(weekly, ["category"], "week", "gmv", "prev_week_gmv", "wow_growth_pct")
@@ -60,7 +64,11 @@ def category_weekly_gmv(items: DataFrame, purchases: DataFrame, products: DataFr
 
 def top_categories(items: DataFrame, products: DataFrame, category_names: DataFrame,
                    n: int = 10) -> DataFrame:
-    labelled = label_items(items, products, category_names)
+    return revenue_leaders(label_items(items, products, category_names), n)
+
+
+def revenue_leaders(labelled: DataFrame, n: int = 10) -> DataFrame:
+    """:func:`top_categories` from items that already have their category."""
     totals = labelled.groupBy("category").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum(item_revenue()).cast("decimal(38,2)").alias("gmv"))

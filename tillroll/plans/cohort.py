@@ -16,7 +16,7 @@ person, so a very active person cannot overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, months_between_starts
@@ -35,28 +35,25 @@ def dated_person_months(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         .withColumn("month", month_start("order_purchase_timestamp"))
 
 
-def person_cohorts(orders: DataFrame) -> DataFrame:
-    """Each person's cohort month (earliest order month)."""
-    return orders.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+def _with_cohort(person_months: DataFrame) -> DataFrame:
+    """Adds the person's earliest month and the months since; needs one row per person and month."""
+    earliest = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    return person_months.withColumn("cohort_month", earliest) \
+        .withColumn("month_number", months_between_starts("month", "cohort_month"))
 
 
-def _with_offset(df: DataFrame) -> DataFrame:
-    return df.withColumn("month_number", months_between_starts("month", "cohort_month"))
+def _at_start(column: str) -> Column:
+    """The cohort's value of ``column`` in its first month."""
+    return F.max(F.when(F.col("month_number") == 0, F.col(column))).over(Window.partitionBy("cohort_month"))
 
 
 def cohort_retention(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Cohort size and retained persons per month offset (sparse)."""
     pairs = dated_person_months(purchases, buyers).select("customer_unique_id", "month") \
         .distinct()
-    w = Window.partitionBy("customer_unique_id")
-    active = _with_offset(pairs.withColumn("cohort_month", F.min("month").over(w)))
-    counts = active.groupBy("cohort_month", "month_number").agg(
+    counts = _with_cohort(pairs).groupBy("cohort_month", "month_number").agg(
         F.count(F.lit(1)).alias("retained_users"))
-    sized = counts.withColumn(
-        "cohort_users",
-        F.max(F.when(F.col("month_number") == 0, F.col("retained_users")))
-        .over(Window.partitionBy("cohort_month")))
-    return sized.select(
+    return counts.withColumn("cohort_users", _at_start("retained_users")).select(
         "cohort_month", F.col("cohort_users").cast("bigint"), "month_number",
         F.col("retained_users").cast("bigint"),
         pct("`retained_users`", "`cohort_users`").alias("retention_pct"))
@@ -79,17 +76,14 @@ def cohort_matrix(retention: DataFrame, offsets: int = MATRIX_OFFSETS) -> DataFr
 def cohort_revenue_retention(purchases: DataFrame, buyers: DataFrame,
                              payments: DataFrame) -> DataFrame:
     """Orders and payment revenue per cohort and month offset."""
-    orders = dated_person_months(purchases, buyers)
-    cohorts = person_cohorts(orders)
-    revenue = order_payments(payments).select("order_id", "paid")
-    active = _with_offset(orders.join(cohorts, "customer_unique_id")) \
-        .join(revenue, "order_id", "left")
-    grouped = active.groupBy("cohort_month", "month_number").agg(
-        F.count(F.lit(1)).alias("orders"),
+    monthly = dated_person_months(purchases, buyers) \
+        .join(order_payments(payments).select("order_id", "paid"), "order_id", "left") \
+        .groupBy("customer_unique_id", "month") \
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("paid").alias("paid"))
+    grouped = _with_cohort(monthly).groupBy("cohort_month", "month_number").agg(
+        F.sum("orders").alias("orders"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
-    first = F.max(F.when(F.col("month_number") == 0, F.col("revenue"))) \
-        .over(Window.partitionBy("cohort_month"))
-    return grouped.withColumn("first_revenue", first).select(
+    return grouped.withColumn("first_revenue", _at_start("revenue")).select(
         "cohort_month", "month_number", F.col("orders").cast("bigint"), "revenue",
         pct("revenue", "first_revenue").alias("revenue_pct_of_first"))
 
@@ -97,14 +91,10 @@ def cohort_revenue_retention(purchases: DataFrame, buyers: DataFrame,
 def approx_cohort_retention(purchases: DataFrame, buyers: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Cohort retention with HyperLogLog distinct counts of persons."""
-    orders = dated_person_months(purchases, buyers)
-    cohorts = person_cohorts(orders)
-    active = _with_offset(orders.join(cohorts, "customer_unique_id"))
-    counts = active.groupBy("cohort_month", "month_number").agg(
+    pairs = dated_person_months(purchases, buyers).select("customer_unique_id", "month").distinct()
+    counts = _with_cohort(pairs).groupBy("cohort_month", "month_number").agg(
         F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("retained_users"))
-    sizes = cohorts.groupBy("cohort_month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("cohort_users"))
-    return counts.join(sizes, "cohort_month").select(
+    return counts.withColumn("cohort_users", _at_start("retained_users")).select(
         "cohort_month", "month_number", "cohort_users", "retained_users",
         (F.col("retained_users") * 100.0 / F.col("cohort_users")).alias("retention_pct"))
 

@@ -17,26 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.categories import label_items
+from tillroll.operators.customers import paying_customers
 from tillroll.plans import category, cohort, concentration, funnel, repeat, rfm
 from tillroll.session import scratch_dir
 from tillroll.sources import fs
 from tillroll.sources.csv import read_written_csv, write_csv
 from tillroll.sources.snapshot import load
-
-# The eleven analyses of the report: CSV name -> job over a folder of tables.
-ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "funnel": funnel.order_funnel_query,
-    "funnel_monthly": funnel.monthly_funnel_query,
-    "cohort_retention": cohort.cohort_retention_query,
-    "rfm_users": rfm.rfm_users_query,
-    "rfm_summary": None,            # derived from rfm_users
-    "repeat_intervals": repeat.repeat_intervals_query,
-    "repeat_rate": repeat.repeat_rate_query,
-    "gmv_concentration": concentration.gmv_concentration_query,
-    "gmv_top20": concentration.top_customers_query,
-    "category_weekly_gmv": category.category_weekly_gmv_query,
-    "category_top10": category.top_categories_query,
-}
+from tillroll.sources.tables import Tables
 
 # Results whose size grows with the number of persons; written in parts.
 UNBOUNDED = frozenset({"rfm_users"})
@@ -60,14 +48,38 @@ BUNDLE_MANIFEST = "_SHEETS.json"
 
 
 def compute_results(spark: SparkSession, folder: str, work: str) -> dict[str, DataFrame]:
-    """Run each analysis once, write it to ``work`` and return the written results."""
-    results: dict[str, DataFrame] = {}
-    for name, job in ANALYSES.items():
-        df = rfm.rfm_summary(results["rfm_users"]) if job is None else job(spark, folder)
+    """Run the eleven analyses once, write them to ``work`` and return the written results.
+
+    What several of them need (customer metrics, items with their category) is
+    written first and read from there.
+    """
+    def written(name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(work, name)
         df.write.mode("errorifexists").parquet(path)
-        results[name] = spark.read.parquet(path)
-    return results
+        return spark.read.parquet(path)
+
+    t = Tables(spark, folder)
+    purchases = t.rows("purchases", "order_id", "order_status", "order_purchase_timestamp")
+    metrics = written("customer_metrics", concentration.customer_metrics_query(spark, folder))
+    paying = paying_customers(metrics)
+    items = written("labelled_items", label_items(
+        t.rows("purchase_items", "order_id", "order_item_id", "product_id", "price", "freight_value"),
+        t.rows("products", "product_id", "product_category_name"),
+        t.rows("category_names", "product_category_name", "product_category_name_english")))
+    users = written("rfm_users", rfm.score_users(rfm.values_from_metrics(purchases, metrics)))
+    return {
+        "funnel": written("funnel", funnel.order_funnel_query(spark, folder)),
+        "funnel_monthly": written("funnel_monthly", funnel.monthly_funnel_query(spark, folder)),
+        "cohort_retention": written("cohort_retention", cohort.cohort_retention_query(spark, folder)),
+        "rfm_users": users,
+        "rfm_summary": written("rfm_summary", rfm.rfm_summary(users)),
+        "repeat_intervals": written("repeat_intervals", repeat.repeat_intervals_query(spark, folder)),
+        "repeat_rate": written("repeat_rate", repeat.repeat_rate_query(spark, folder)),
+        "gmv_concentration": written("gmv_concentration", concentration.gmv_concentration(paying)),
+        "gmv_top20": written("gmv_top20", concentration.top_customers(paying)),
+        "category_weekly_gmv": written("category_weekly_gmv", category.weekly_revenue(items, purchases)),
+        "category_top10": written("category_top10", category.revenue_leaders(items)),
+    }
 
 
 def _slug(sheet: str) -> str:
@@ -126,11 +138,13 @@ def full_report_run(spark: SparkSession, src: str, target: str, out: str,
                     mode: str = "skip") -> DataFrame:
     """Load (or skip), run the eleven analyses once, write CSVs, bundle and charts.
 
-    Returns ``report, row_count`` for the eleven CSV results.
+    Returns ``report, row_count`` for the eleven CSV results. A rejected load stops
+    the run, also where an older snapshot exists.
     """
     result = load(spark, src, target, mode=mode)
-    if result.snapshot is None:
-        raise RuntimeError("the load was rejected and no earlier snapshot exists")
+    if result.action == "rejected":
+        broken = ", ".join(f"{table} ({violations})" for table, _, violations, _ in result.report if violations)
+        raise RuntimeError(f"the load was rejected; rows that break a rule: {broken}")
     results = compute_results(spark, result.snapshot, os.path.join(out, "results"))
     counts = []
     for name, df in results.items():
