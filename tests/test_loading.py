@@ -41,5 +41,5 @@ def test_quarantine_keeps_only_valid_rows(spark, odd_dir, tmp_path):
     report = quarantine(spark, loading.raw_tables(spark, odd_dir), out).collect()
     for r in report:
         assert r.rows_read == r.repeats + r.kept + r.quarantined
-    kept = loading.raw_tables(spark, kept_folder(out))
+    kept = loading.raw_tables(spark, kept_folder(spark, out))
     assert all(r.violations == 0 for r in validation_report(kept).collect())

@@ -64,7 +64,7 @@ def test_csv_exports_load_and_publish(spark, odd_dir, tmp_path):
     from tillroll.sources.snapshot import snapshot_counts
     out = str(tmp_path / "q")
     quarantine(spark, raw_tables(spark, odd_dir), out)
-    clean = raw_tables(spark, kept_folder(out))
+    clean = raw_tables(spark, kept_folder(spark, out))
     src = str(tmp_path / "csv")
     for name, df in clean.items():
         write_csv(df, os.path.join(src, f"{name}.csv"))
