@@ -1,6 +1,7 @@
 """Archives, URL verdicts, vectors and chats; all inputs are made up for the tests."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 
@@ -52,6 +53,9 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     found = np.array([got[i].n_links for i in range(len(points))])
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
+    assert found.sum() % 2 == 0
+    sizes = Counter(r.component_id for r in got.values())
+    assert all((r.n_links > 0) == (sizes[r.component_id] > 1) for r in got.values())
 
 
 def test_cells_are_visited_by_distance():

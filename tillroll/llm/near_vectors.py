@@ -166,21 +166,28 @@ def _compare(classes: DataFrame, count: int, threshold: float) -> DataFrame:
 
     def links(table: pa.Table) -> pa.Table:
         units = _unit(_vectors(table["vector"]))
-        home, own, copies, first = (table[c].to_numpy() for c in ("home", "own", "copies", "first"))
+        home_cell, own, copies, first = (table[c].to_numpy() for c in ("home_cell", "own", "copies", "first"))
+        home = home_cell == table["cell"][0].as_py()
         close = units @ units.T >= threshold
         np.fill_diagonal(close, False)
         if table["low"][0].as_py() != table["high"][0].as_py():
             close &= own[:, None] != own
-        close &= home[None, :]
+        # A visitor counts the rows at home here. They count it too, unless they visit its cell and count it there.
+        visits = np.stack(table["visits"].filter(pa.array(home)).to_pylist()) if home.any() else None
+        counted = close & home[None, :]
+        for cell in np.unique(home_cell[~home]) if home.any() else ():
+            here = np.ix_(np.flatnonzero(home)[~(visits == cell).any(axis=1)], np.flatnonzero(home_cell == cell))
+            counted[here] = close[here]
         forest = Forest(len(units))
-        forest.link(*np.nonzero(close))
-        found = np.flatnonzero(close.any(axis=1) | (forest.root != np.arange(len(units))))
-        return pa.table({"first": first[found], "links": (close @ copies)[found], "root": first[forest.root][found]})
+        forest.link(*np.nonzero(counted))
+        found = np.flatnonzero(counted.any(axis=1))
+        return pa.table({"first": first[found], "links": (counted @ copies)[found], "root": first[forest.root][found]})
 
     visited = classes.mapInArrow(
         visit, "label string, vector binary, first long, copies long, cells array<int>") \
-        .select("label", "vector", "first", "copies", F.posexplode("cells").alias("place", "cell")) \
-        .withColumn("home", F.col("place") == 0).drop("place")
+        .select("label", "vector", "first", "copies", "cells", F.posexplode("cells").alias("place", "cell")) \
+        .withColumn("home_cell", F.col("cells")[0]) \
+        .withColumn("visits", F.when(F.col("place") == 0, F.col("cells"))).drop("place", "cells")
     blocks = meet_in_blocks(visited, ["label", "cell"], "first", BLOCK_ROWS)
     return blocks.groupBy("label", "cell", "low", "high").applyInArrow(links, "first long, links long, root long")
 
