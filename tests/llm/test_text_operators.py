@@ -107,7 +107,7 @@ def test_toxicity_of_held_out_texts(spark):
 def test_contamination_matches_brute_force(spark, monkeypatch, at_once):
     monkeypatch.setattr(decontamination, "FINGERPRINTS_AT_ONCE", at_once)
     items = made_up(8, 6, 60) + ["w1 w2 w3", "W5", None, "", " ".join(["same"] * 14)]
-    texts = made_up(9, 30, 80) + ODD + [f"w7 {items[0]} w8 {items[1]}", "same " * 30, items[2][5:], "W1 w2, W3!"]
+    texts = made_up(9, 30, 80) + ODD + [f"w7 {items[0]} w8 {items[1]}", "same " * 30, f"{items[0]} " * 40, items[2][5:], "W1 w2, W3!"]
     words = lambda t: re.findall(r"[0-9a-z\x80-\U0010FFFF]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
     want = {}
     for i, text in enumerate(texts):
@@ -137,6 +137,17 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.mix(docs).count() == len(rows)
 
 
+def test_mixing_keeps_each_row_once(spark, monkeypatch):
+    rows = [(1, "a b c", "s", None), (1, "a b c", "s", None), (None, "d e", None, "fr"), (2, None, "s", "fr")]
+    docs = spark.createDataFrame(rows, DOCS + ", source string, lang string") \
+        .withColumn("cell_lang", F.lit("x")).withColumn("weight", F.lit("y"))
+    for most in (100, 0):
+        monkeypatch.setattr(mixing, "CELLS_TO_BROADCAST", most)
+        got = mixing.mix(docs)
+        assert got.columns == ["doc_id", "text", "source", "lang", "cell_lang", "topic", "tokens", "weight", "probability", "sampled"]
+        assert sorted((r.doc_id or 0, r.tokens) for r in got.collect()) == [(0, 2), (1, 3), (1, 3), (2, 0)]
+
+
 def test_license_expressions():
     assert licenses.evaluate("MIT OR GPL-3.0-only AND BSD-3-Clause") == ({"mit", "gpl-3.0-only", "bsd-3-clause"}, True)
     assert licenses.evaluate("(MIT OR GPL-3.0-only) AND GPL-2.0-only")[1] is False

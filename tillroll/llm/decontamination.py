@@ -40,32 +40,23 @@ def _hashed(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def fingerprints(hashed: DataFrame, gram: int, neighbours: int) -> DataFrame:
-    """Adds ``grams``, the hashes of all k-grams in order, and one row per ``print``.
+    """One row per fingerprint with its ``print`` (the k-gram's hash) and ``place``.
 
-    A print is the smallest hash of ``neighbours`` successive k-grams; windows
-    that follow each other with the same one give one row. Shorter texts have none.
+    A k-gram is a fingerprint where no other has a smaller hash among some
+    ``neighbours`` successive k-grams around it. Shorter texts have none.
     """
     size = F.size("words") - gram + 1
     grams = F.when(size >= neighbours, F.transform(
         F.sequence(F.lit(0), size - 1),
         lambda at: F.xxhash64(*(F.get("words", at + i) for i in range(gram)))))
-
-    def smallest(start: Column) -> Column:
-        values = [F.get("grams", start + i) for i in range(neighbours)]
-        return F.least(*values) if neighbours > 1 else values[0]
-
+    own, place = F.get("grams", F.col("place")), F.col("place")
+    before = _run([F.get("grams", place - i) >= own for i in range(1, neighbours)])
+    behind = _run([F.get("grams", place + i) >= own for i in range(1, neighbours)])
     # explode_outer: for explode, Spark derives a filter that computes the hashes once more.
-    start = F.col("start")
     return hashed.withColumn("grams", grams) \
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("grams") - neighbours))) \
-        .where((start == 0) | (smallest(start) != smallest(start - 1))) \
-        .withColumn("print", smallest(start)).drop("start")
-
-
-def _places(marked: DataFrame) -> DataFrame:
-    """One row for each place where the row's ``print`` stands in its text."""
-    return marked.withColumn("place", F.explode_outer(F.filter(
-        F.sequence(F.lit(0), F.size("grams") - 1), lambda at: F.get("grams", at) == F.col("print"))))
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), F.size("grams") - 1))) \
+        .where(own.isNotNull() & (before + behind + 1 >= neighbours)) \
+        .withColumn("print", own).drop("grams")
 
 
 def _run(matches: list[Column]) -> Column:
@@ -80,7 +71,7 @@ def _matches(docs: DataFrame, items: DataFrame, gram: int, neighbours: int) -> D
     """``doc_id, item_id, first, after``: spans of a document that stand in an item."""
     reach = neighbours - 1
     around = [F.get("words", F.col("place") + i) for i in range(-reach, gram + reach)]
-    prints = _places(fingerprints(items, gram, neighbours)) \
+    prints = fingerprints(items, gram, neighbours) \
         .select("item_id", "print", F.array(*around).alias("around")).checkpoint()
     passes = -(-prints.count() // FINGERPRINTS_AT_ONCE)
     found = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(0).alias("first"),
@@ -89,7 +80,7 @@ def _matches(docs: DataFrame, items: DataFrame, gram: int, neighbours: int) -> D
     before, behind = _run(same[:reach][::-1]), _run(same[reach + gram:])
     for turn in range(passes):
         part = prints if passes == 1 else prints.where(F.pmod("print", F.lit(passes)) == turn)
-        hits = _places(fingerprints(docs, gram, neighbours).join(F.broadcast(part), "print"))
+        hits = fingerprints(docs, gram, neighbours).join(F.broadcast(part), "print")
         found = found.unionByName(
             hits.select("doc_id", "item_id", (F.col("place") - before).alias("first"),
                         (F.col("place") + gram + behind).alias("after"))
