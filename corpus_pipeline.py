@@ -29,10 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle=3, max_bits=3)
-    repeats = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    """The document with the smallest id of each near-duplicate group.
+
+    A row that is repeated with the same id and text stays once. If an id has
+    several texts, they go only if none of them represents its group. Rows without an id stay.
+    """
+    ids = near_duplicates.near_duplicate_groups(docs, shingle=3, max_bits=3).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays"))
+    kept = docs.join(ids.where(~F.col("stays")), "doc_id", "left_anti")
+    repeated = ids.where(F.col("stays") & (F.col("rows") > 1))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents sampled to the target weights, with their topic and weight."""
-    chosen = mixing.mix(docs).where("sampled").select("doc_id", "topic", "weight", "probability")
-    return docs.join(chosen, "doc_id")
+    return mixing.mix(docs).where("sampled").drop("tokens", "sampled")
 
 
 STAGES = [

@@ -24,6 +24,8 @@ DIMENSIONS = ("source", "lang", "topic")
 SMOOTHING = 0.7
 TOLERANCE = 1e-4
 SWEEPS_PER_CHECK = 6
+# Up to this many cells are sent to all executors (about 100 bytes each); more are joined by a shuffle.
+CELLS_TO_BROADCAST = 100_000
 
 
 def tokens(text: Column) -> Column:
@@ -76,16 +78,18 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens, weight, probability, sampled`` for every row of ``docs``.
+    """Every row of ``docs`` with ``topic, tokens, weight, probability, sampled``.
 
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; a ``topic``
     column is used if there is one. Nulls are a value of their own. ``weight`` is the
     cell's calibrated share per token; the cell with the highest is kept whole and the
     others in proportion. The choice depends on ``doc_id`` alone, so it is repeatable.
-    Documents without words carry no weight and are not sampled.
+    Documents without words carry no weight and are not sampled. Repeated rows are
+    sampled alike. Columns of ``docs`` with a new column's name are replaced.
     """
     topic = F.col("topic") if "topic" in docs.columns else writing_form(F.coalesce("text", F.lit("")))
-    counted = docs.select("doc_id", "source", "lang", topic.alias("topic"), tokens(F.col("text")).alias("tokens"))
+    counted = docs.drop("weight", "probability", "sampled") \
+        .withColumn("topic", topic).withColumn("tokens", tokens(F.col("text")))
     cells = counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     checkpoint_dir(docs.sparkSession)
     cells = cells.checkpoint()
@@ -93,14 +97,17 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFra
         .select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS),
                 F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("weight")) \
         .checkpoint()
-    highest = raked.agg(F.max("weight")).first()[0] or 1.0
-    same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
-    probability = F.when(F.col("tokens") > 0, F.col("weight") / highest).otherwise(0.0)
+    highest, count = raked.agg(F.max("weight"), F.count("*")).first()
+    same = [counted[name].eqNullSafe(raked[f"cell_{name}"]) for name in DIMENSIONS]
+    if count <= CELLS_TO_BROADCAST:
+        raked = F.broadcast(raked)
+    probability = F.when(F.col("tokens") > 0, F.col("weight") / (highest or 1.0)).otherwise(0.0)
     return counted.join(raked, same[0] & same[1] & same[2], "left") \
-        .select("doc_id", *DIMENSIONS, "tokens", "weight", probability.alias("probability"),
-                (sampled_share(F.col("doc_id")) < probability).alias("sampled"))
+        .select(*(counted[name] for name in counted.columns), "weight", probability.alias("probability"),
+                (sampled_share(counted["doc_id"]) < probability).alias("sampled"))
 
 
 def mixed_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated weight and sampling decision for every document."""
-    return mix(spark.read.parquet(table_path(folder, "documents")))
+    return mix(spark.read.parquet(table_path(folder, "documents"))) \
+        .select("doc_id", *DIMENSIONS, "tokens", "weight", "probability", "sampled")
