@@ -40,11 +40,13 @@ def test_url_rules_and_segmentation(spark):
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_ROWS", 40)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_vectors, "STRIP_ROWS", 5)
     random = np.random.default_rng(1)
     centres = random.normal(size=(20, 16))
     points = np.concatenate([centres[random.integers(0, 20, 300)] + random.normal(0, 0.12, (300, 16)), centres[:3], centres[:3]])
     rows = [(i, p.tolist(), int(i % 2)) for i, p in enumerate(points)]
-    odd = [(1000, None, 1), (1001, [0.0] * 16, 1), (1002, [float("nan")] * 16, 1), (1003, rows[0][1], None), (1004, [None] * 16, 0)]
+    odd = [(1000, None, 1), (1001, [0.0] * 16, 1), (1002, [float("nan")] * 16, 1), (1003, rows[0][1], None), (1004, [None] * 16, 0),
+           (None, rows[0][1], 0)]
     got = {r.vec_id: r for r in near_vectors.near_vectors(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int"), 0.93).collect()}
     units = points / np.linalg.norm(points, axis=1, keepdims=True)

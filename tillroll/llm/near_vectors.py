@@ -29,7 +29,9 @@ SAMPLE = 10_000
 TARGET_RECALL = 0.98
 # Vectors per grid cell on average, over all labels, and rows of a cell compared in one task.
 CELL_ROWS = 1000
-BLOCK_ROWS = 200
+BLOCK_ROWS = 2000
+# Rows of a block compared with all others at once, so that the matrix of cosines stays small.
+STRIP_ROWS = 250
 
 
 def codebook(points: np.ndarray, size: int, seed: int) -> np.ndarray:
@@ -108,7 +110,7 @@ def near_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``. Rows link when their labels
-    are equal and their cosine is at least ``threshold``. Null labels, and vectors that are
+    are equal and their cosine is at least ``threshold``. Null ids and labels, and vectors that are
     null, zero, or hold null or non-finite values, link with nothing. Vectors of different
     lengths never link. Equal vectors are compared once and counted as often as they occur.
     """
@@ -124,7 +126,7 @@ def near_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
                                   names=["vec_id", "label", "vector"])
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>")) \
         .mapInArrow(pack, "vec_id long, label string, vector binary").checkpoint()
-    alone = F.col("label").isNull() | F.col("vector").isNull()
+    alone = F.col("vec_id").isNull() | F.col("label").isNull() | F.col("vector").isNull()
     classes = rows.where(~alone).groupBy("label", "vector") \
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     found = None
@@ -144,10 +146,11 @@ def near_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
         F.col("label").alias("own_label"), F.col("vector").alias("own_vector"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component", "first").alias("component")).checkpoint()
-    return rows.join(named, (F.col("label") == F.col("own_label")) & (F.col("vector") == F.col("own_vector")), "left") \
+    return rows.join(named, F.col("vec_id").isNotNull() & (F.col("label") == F.col("own_label"))
+                     & (F.col("vector") == F.col("own_vector")), "left") \
         .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id")) \
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _compare(classes: DataFrame, count: int, threshold: float) -> DataFrame:
@@ -168,20 +171,27 @@ def _compare(classes: DataFrame, count: int, threshold: float) -> DataFrame:
         units = _unit(_vectors(table["vector"]))
         home_cell, own, copies, first = (table[c].to_numpy() for c in ("home_cell", "own", "copies", "first"))
         home = home_cell == table["cell"][0].as_py()
-        close = units @ units.T >= threshold
-        np.fill_diagonal(close, False)
-        if table["low"][0].as_py() != table["high"][0].as_py():
-            close &= own[:, None] != own
+        across = table["low"][0].as_py() != table["high"][0].as_py()
         # A visitor counts the rows at home here. They count it too, unless they visit its cell and count it there.
-        visits = np.stack(table["visits"].filter(pa.array(home)).to_pylist()) if home.any() else None
-        counted = close & home[None, :]
-        for cell in np.unique(home_cell[~home]) if home.any() else ():
-            here = np.ix_(np.flatnonzero(home)[~(visits == cell).any(axis=1)], np.flatnonzero(home_cell == cell))
-            counted[here] = close[here]
+        cells, at = np.unique(home_cell, return_inverse=True)
+        unseen = np.zeros((len(units), len(cells)), dtype=bool)
+        if home.any():
+            visits = np.stack(table["visits"].filter(pa.array(home)).to_pylist())
+            for i, cell in enumerate(cells):
+                unseen[home, i] = ~(visits == cell).any(axis=1)
         forest = Forest(len(units))
-        forest.link(*np.nonzero(counted))
-        found = np.flatnonzero(counted.any(axis=1))
-        return pa.table({"first": first[found], "links": (counted @ copies)[found], "root": first[forest.root][found]})
+        counts = np.zeros(len(units), dtype=np.int64)
+        for begin in range(0, len(units), STRIP_ROWS):
+            strip = np.arange(begin, min(begin + STRIP_ROWS, len(units)))
+            close = (units[strip] @ units.T >= threshold) & (home | unseen[strip][:, at])
+            close[strip - begin, strip] = False
+            if across:
+                close &= own[strip, None] != own
+            counts[strip] = close @ copies
+            one, two = np.nonzero(close)
+            forest.link(strip[one], two)
+        found = np.flatnonzero(counts)
+        return pa.table({"first": first[found], "links": counts[found], "root": first[forest.root][found]})
 
     visited = classes.mapInArrow(
         visit, "label string, vector binary, first long, copies long, cells array<int>") \
