@@ -148,6 +148,23 @@ def test_mixing_keeps_each_row_once(spark, monkeypatch):
         assert sorted((r.doc_id or 0, r.tokens) for r in got.collect()) == [(0, 2), (1, 3), (1, 3), (2, 0)]
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    rows = [(i, "one two three four five six seven eight nine ten", f"s{i % 4 // 3}", ("en", "fr")[i % 5 // 4]) for i in range(2000)]
+    tiny = [(5000, "one two", "s9", "en")]
+
+    def kept(rows, **options):
+        docs = spark.createDataFrame(rows, DOCS + ", source string, lang string")
+        return {(r.source, r.lang): r.p for r in mixing.mix(docs, **options).groupBy("source", "lang")
+                .agg(F.avg("probability").alias("p")).collect()}
+    before, after = kept(rows), kept(rows + tiny)
+    assert after.pop(("s9", "en")) == 1
+    assert after == pytest.approx(before, abs=0.05) and min(before.values()) > 0.5
+    half = kept(rows + tiny, share=0.5)
+    sizes = {("s0", "en"): 1200, ("s0", "fr"): 300, ("s1", "en"): 400, ("s1", "fr"): 100}
+    assert half[("s9", "en")] == 1
+    assert sum(half[cell] * n for cell, n in sizes.items()) == pytest.approx(1000, rel=0.01)
+
+
 def test_license_expressions():
     assert licenses.evaluate("MIT OR GPL-3.0-only AND BSD-3-Clause") == ({"mit", "gpl-3.0-only", "bsd-3-clause"}, True)
     assert licenses.evaluate("(MIT OR GPL-3.0-only) AND GPL-2.0-only")[1] is False
