@@ -37,6 +37,17 @@ def test_url_rules_and_segmentation(spark):
     assert url_filter.Segmenter({"cheap": 5, "pills": 5, "the": 9}).split("cheappills") == ("cheap", "pills")
 
 
+def test_rare_words_split_hosts_too(spark):
+    # Made-up words, each more frequent than the two in the host names.
+    frequent = ["q" + "".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(50_001)]
+    urls = ["http://cheap.net/", "http://pills.net/", "http://boats.org/fr/", "http://geese.org/fr/",
+            "http://cheappills.com/", "http://unheardof.com/"]
+    rows = [(i, u, " ".join(frequent) if i < 2 else "cheap pills" if i == 2 else None) for i, u in enumerate(urls)]
+    got = {r.page_id: r for r in url_filter.judge(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), url_filter.RULES).collect()}
+    assert got[4].score > got[5].score + 0.5 and got[4].verdict == "block"
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_ROWS", 40)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 16)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +22,6 @@ from tillroll.sources.tables import table_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Host and path prefix, and the verdict for it.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# The most frequent words and URL words that the models keep.
-WORDS = 50_000
 LONGEST_WORD = 24
 
 
@@ -51,14 +48,14 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 class Segmenter:
     """Splits a name into its likeliest words under a unigram model."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) or 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        """``total`` counts all words, if ``counts`` has only those that a name may contain."""
+        total = total or sum(counts.values()) or 1
         self.known = {word: math.log(n / total) for word, n in counts.items()}
         # A word that was never seen gets rarer with every letter.
         self.unknown = [math.log(1 / total) - 2.3 * n for n in range(LONGEST_WORD + 1)]
-        self.split = lru_cache(100_000)(self._split)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(max((best[start][0] + self.known.get(name[start:end], self.unknown[end - start]), start)
@@ -71,22 +68,46 @@ class Segmenter:
             end = start
         return tuple(reversed(words))
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host marked ``h:`` and of the path marked ``p:``; numbers are one word."""
-        found = []
-        for mark, text in (("h", host), ("p", path.lower())):
-            for part in re.findall(r"[^\W\d_]+|\d+", text):
-                words = ("0",) if part.isdigit() else self.split(part)
-                found += [f"{mark}:{w}" for w in words]
-        return found
 
+def marked_names(host: str, path: str) -> list[str]:
+    """Runs of letters, marked ``h:`` in the host and ``p:`` in the path; every number is ``0``."""
+    return [f"{mark}:{'0' if part.isdigit() else part}" for mark, text in (("h", host), ("p", path.lower()))
+            for part in re.findall(r"[^\W\d_]+|\d+", text)]
 
-def word_counts(texts: Column, rows: DataFrame) -> dict[str, int]:
-    """Counts of the WORDS most frequent words of a-z in all rows."""
+
+def word_counts(texts: Column, rows: DataFrame) -> DataFrame:
+    """``word, count`` for every word of a-z in all rows."""
     words = rows.select(F.explode(F.split(F.lower(F.coalesce(texts, F.lit(""))), "[^a-z]+")).alias("word"))
-    top = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count() \
-        .orderBy(F.desc("count"), "word").limit(WORDS)
-    return {r["word"]: r["count"] for r in top.collect()}
+    return words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``name, tokens`` for the distinct marked names: their likeliest words, marked alike.
+
+    Each name is joined with the counts of just those words that are a part of it.
+    """
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    letters = F.length("name")
+    parts = names.select("name", letters.alias("letters"), F.explode(F.sequence(F.lit(3), letters)).alias("start")) \
+        .select("name", "start", F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(LONGEST_WORD), F.col("letters") - F.col("start") + 1))).alias("size")) \
+        .select("name", F.substr("name", F.col("start"), F.col("size")).alias("word")).distinct()
+    known = parts.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = []
+            for name, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                segmenter = Segmenter({k["word"]: k["count"] for k in found or []}, total)
+                tokens.append([name[:2] + word for word in segmenter.split(name[2:])])
+            yield pa.record_batch([batch.column(0), pa.array(tokens, pa.list_(pa.string()))], names=["name", "tokens"])
+    return names.select("name").join(known, "name", "left").select("name", "known") \
+        .mapInArrow(split, "name string, tokens array<string>")
+
+
+def summed(scores: Column) -> Column:
+    """The group's sum, added up in order of size, so that it is the same in every run."""
+    return F.aggregate(F.array_sort(F.collect_list(scores)), F.lit(0.0), lambda total, score: total + score)
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -97,38 +118,39 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     known words has the odds of the rules' own verdicts.
     """
     checkpoint_dir(pages.sparkSession)
-    counts = word_counts(F.col("html").cast("string"), pages)
+    counts = word_counts(F.col("html").cast("string"), pages).checkpoint()
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(counts)
+    def find_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [segmenter.tokens(h.as_py(), p.as_py()) for h, p in zip(batch.column(1), batch.column(2))]
-            yield pa.record_batch([*batch.columns, pa.array(tokens, pa.list_(pa.string()))],
-                                  names=[*batch.schema.names, "tokens"])
+            names = [marked_names(h.as_py(), p.as_py()) for h, p in zip(batch.column(1), batch.column(2))]
+            yield pa.record_batch([*batch.columns, pa.array(names, pa.list_(pa.string()))],
+                                  names=[*batch.schema.names, "names"])
 
     url = F.col("url").cast("string")
     parsed = pages.select(F.col("page_id").cast("long"), host_of(url).alias("host"), path_of(url).alias("path")) \
-        .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    split_pages = parsed.mapInArrow(
-        split, "page_id long, host string, path string, rule string, tokens array<string>").checkpoint()
+        .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)) \
+        .mapInArrow(find_names, "page_id long, host string, path string, rule string, names array<string>") \
+        .withColumn("row", F.monotonically_increasing_id()).checkpoint()
     block = F.col("rule").isin([r for r, v in rules.items() if v == "block"]).cast("int")
-    ruled = split_pages.where(F.col("rule").isNotNull()).select("tokens", block.alias("block"))
-    blocked, n = ruled.agg(F.sum("block"), F.count("*")).first()
+    blocked, n = parsed.where(F.col("rule").isNotNull()).agg(F.sum(block), F.count("*")).first()
     prior = math.log(((blocked or 0) + 1) / (n - (blocked or 0) + 1))
-    seen = ruled.select(F.explode("tokens").alias("token"), "block").groupBy("token") \
-        .agg(F.sum("block").alias("block"), F.count("*").alias("n")).orderBy(F.desc("n"), "token").limit(WORDS).collect()
-    in_blocked = sum(r.block for r in seen) + len(seen)
-    in_allowed = sum(r.n - r.block for r in seen) + len(seen)
-    odds = {r.token: math.log((r.block + 1) / in_blocked) - math.log((r.n - r.block + 1) / in_allowed) for r in seen}
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = [prior + sum(odds.get(t, 0.0) for t in tokens) for tokens in batch.column(4).to_pylist()]
-            yield pa.record_batch([*batch.columns[:4], pa.array(score, pa.float64())],
-                                  names=["page_id", "host", "path", "rule", "score"])
+    # How often each name stands in URLs with a rule, and in those that a rule blocks.
+    names = parsed.select(F.explode("names").alias("name"), "rule", block.alias("block")).groupBy("name") \
+        .agg(F.count("rule").alias("n"), F.coalesce(F.sum("block"), F.lit(0)).alias("block")).checkpoint()
+    tokens = names.join(split_names(names, counts), "name") \
+        .select("name", "n", "block", F.explode("tokens").alias("token")).checkpoint()
+    seen = tokens.where(F.col("n") > 0).groupBy("token").agg(F.sum("block").alias("block"), F.sum("n").alias("n"))
+    in_blocked, in_allowed = seen.agg(F.sum(F.col("block") + 1), F.sum(F.col("n") - F.col("block") + 1)).first()
+    odds = seen.select("token", (F.log((F.col("block") + 1) / F.lit(in_blocked or 1))
+                                 - F.log((F.col("n") - F.col("block") + 1) / F.lit(in_allowed or 1))).alias("odds"))
+    of_names = tokens.select("name", "token").join(odds, "token").groupBy("name").agg(summed(F.col("odds")).alias("odds"))
+    of_rows = parsed.select("row", F.explode("names").alias("name")).join(of_names, "name") \
+        .groupBy("row").agg(summed(F.col("odds")).alias("odds"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     learned = F.when(F.col("score") > 0, "block").otherwise("allow")
-    return split_pages.mapInArrow(weigh, "page_id long, host string, path string, rule string, score double") \
+    return parsed.join(of_rows, "row", "left") \
+        .withColumn("score", F.lit(prior) + F.coalesce("odds", F.lit(0.0))) \
         .select("page_id", "host", "path", "rule",
                 F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")]).otherwise(learned).alias("verdict"), "score")
 
