@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.language_id import sampled_share
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import table_path
 
@@ -25,7 +24,8 @@ DIMENSIONS = ("source", "lang", "topic")
 SMOOTHING = 0.7
 TOLERANCE = 1e-4
 SWEEPS_PER_CHECK = 6
-# Up to this many cells are sent to all executors (about 100 bytes each); more are joined by a shuffle.
+# Up to this many cells (about 100 bytes each) are raked in one partition and sent to all
+# executors; more are raked and joined by shuffles.
 CELLS_TO_BROADCAST = 100_000
 
 
@@ -67,17 +67,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         raked = raked.join(wanted, raked[name].eqNullSafe(wanted["value"]), "left").drop("value") \
             .fillna(0.0, [f"target_{name}"])
     raked = raked.checkpoint()
+    # In a single partition no window needs a shuffle, so a check is one small job.
+    together = raked.count() <= CELLS_TO_BROADCAST
+    held = {name: F.sum("weight").over(Window.partitionBy(name)) for name in targets}
     last = float("inf")
     while True:
+        if together:
+            raked = raked.coalesce(1)
         for _ in range(SWEEPS_PER_CHECK):
             for name in targets:
-                held = F.sum("weight").over(Window.partitionBy(name))
                 raked = raked.withColumn("weight", F.when(
-                    held > 0, F.col("weight") * F.col(f"target_{name}") / held).otherwise(0.0))
-        raked = raked.checkpoint()
-        gap = max(raked.groupBy(name, f"target_{name}").agg(F.sum("weight").alias("held"))
-                  .agg(F.max(F.abs(F.col("held") - F.col(f"target_{name}")))).first()[0] or 0.0
-                  for name in targets)
+                    held[name] > 0, F.col("weight") * F.col(f"target_{name}") / held[name]).otherwise(0.0))
+        gaps = [F.abs(held[name] - F.col(f"target_{name}")) for name in targets]
+        raked = raked.withColumn("gap", F.array_max(F.array(*gaps))).checkpoint()
+        gap = raked.agg(F.max("gap")).first()[0] or 0.0
+        raked = raked.drop("gap")
         if gap < TOLERANCE or gap > 0.99 * last:
             return raked.drop(*(f"target_{name}" for name in targets))
         last = gap
@@ -116,6 +120,11 @@ def sampling_rates(raked: DataFrame, share: float | None = None) -> DataFrame:
         room -= filled
 
 
+def drawn(doc_id: Column) -> Column:
+    """A number from 0 to 1 that depends on the id alone."""
+    return F.xxhash64(doc_id, F.lit("sample")) / 2.0 ** 64 + 0.5
+
+
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float | None = None) -> DataFrame:
     """Every row of ``docs`` with ``topic, tokens, weight, probability, sampled``.
 
@@ -146,7 +155,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: flo
     probability = F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0)
     return counted.join(raked, same[0] & same[1] & same[2], "left") \
         .select(*(counted[name] for name in counted.columns), "weight", probability.alias("probability"),
-                (sampled_share(counted["doc_id"]) < probability).alias("sampled"))
+                (drawn(counted["doc_id"]) < probability).alias("sampled"))
 
 
 def mixed_documents_query(spark: SparkSession, folder: str) -> DataFrame:
