@@ -101,11 +101,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in held) >= 0.95 * len(held)
     odd = model.score(ODD)
     assert ((0 <= odd) & (odd < 0.5)).all()
+    # Labels without documents, and texts too long to learn from.
+    untrained = toxicity.fit(docs.limit(0), docs.select("doc_id", "toxic"))
+    assert toxicity.score_toxicity(docs.limit(3), untrained).where("score < 0.5").count() == 3
+    longer = "w1 " * 200_000 + "zorkel blimfat"
+    assert model.score([longer, longer[:-15]])[0] >= 0.5 > model.score([longer[:-15]])[0]
 
 
-@pytest.mark.parametrize("at_once", [200_000, 20])
-def test_contamination_matches_brute_force(spark, monkeypatch, at_once):
+@pytest.mark.parametrize("at_once, part", [(200_000, 2000), (20, 13)])
+def test_contamination_matches_brute_force(spark, monkeypatch, at_once, part):
     monkeypatch.setattr(decontamination, "FINGERPRINTS_AT_ONCE", at_once)
+    monkeypatch.setattr(decontamination, "WORDS_PER_PART", part)
     items = made_up(8, 6, 60) + ["w1 w2 w3", "W5", None, "", " ".join(["same"] * 14)]
     texts = made_up(9, 30, 80) + ODD + [f"w7 {items[0]} w8 {items[1]}", "same " * 30, f"{items[0]} " * 40, items[2][5:], "W1 w2, W3!"]
     words = lambda t: re.findall(r"[0-9a-z\x80-\U0010FFFF]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
@@ -125,6 +131,15 @@ def test_contamination_matches_brute_force(spark, monkeypatch, at_once):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got.collect()} == want
 
 
+def test_repeated_passages_and_missing_ids(spark):
+    passage = made_up(12, 1, 13)[0] + " one two three four five six seven eight nine ten"
+    rows = [(1, f"{passage} " * 4000), (None, passage), (None, "clean"), (2, passage), (2, "clean too")]
+    got = decontamination.contamination(spark.createDataFrame(rows, DOCS),
+                                        spark.createDataFrame([(5, passage)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in got) == sorted(
+        (i or 0, len(t.split()), 0 if "clean" in t else len(t.split())) for i, t in rows)
+
+
 def test_raked_weights_meet_all_targets(spark):
     pick = random.Random(10)
     rows = [(i, text, pick.choice(["s1", "s1", "s1", "s2", None]), pick.choice(["en", "en", "fr"]))
@@ -172,6 +187,27 @@ def test_license_expressions():
     assert licenses.evaluate(") AND (") == (set(), False)
 
 
+def test_license_tags_end_at_foreign_words():
+    tag = "SPDX-License-Identifier:"
+    assert licenses.scan(f"{tag} MIT and see the file")["labels"] == "mit"
+    assert licenses.scan(f"{tag}\tGPL-2.0-only WITH Classpath-exception-2.0 */ OR MIT")["labels"] == "gpl-2.0-only"
+    assert licenses.scan(f"{tag} (MIT OR Apache-2.0) isc {tag}\nMIT {tag} whatever")["labels"] == "apache-2.0,mit"
+    assert licenses.tagged_expressions(f"{tag} mit " * 50_000) == ["mit"] * 50_000
+
+
+def test_license_phrases_match_a_plain_search():
+    pick = random.Random(13)
+    parts = ["mit", "MIT", "license", "apache", "general", "public", "licenses", "é", "x-y", "\n", "4"]
+    for _ in range(300):
+        text = " ".join(pick.choices(parts, k=pick.randrange(25)))
+        words = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.lower())
+        hits = [(i, label) for i in range(len(words)) for phrase, label in licenses.PHRASES.items()
+                if words[i:i + len(phrase.split())] == phrase.split()]
+        got = licenses.scan(text)
+        assert (got["n_words"], got["n_base"], got["base_labels"]) == (len(words), len(hits), ",".join(sorted({h[1] for h in hits})))
+        assert (got["first_word"], got["last_word"]) == ((hits[0][0], hits[-1][0]) if hits else (None, None))
+
+
 def test_license_scan_of_phrases_and_tags():
     found = licenses.scan("The MIT-License, mit license; mit license.\nGNU General Public License")
     assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (11, 4, 1, 8)

@@ -30,26 +30,27 @@ def unescape(text: Column) -> Column:
 
 
 def final_messages(events: DataFrame) -> DataFrame:
-    """``conv_id, turn, role, text``: what is left of each conversation.
+    """``conv_id, turn, message, role, text``: what is left of each conversation, in order of ``message``.
 
     ``events`` has ``conv_id, seq, turn, kind, role, text``. In the order of
-    ``seq``, a ``delta`` continues its turn, ``edit`` and ``regenerate`` replace their
-    turn and drop all later ones, and a ``message`` is a turn of its own. Events with
+    ``seq``, a ``delta`` continues the latest message of its turn, however late it comes, or begins
+    one if there is none; ``edit`` and ``regenerate`` replace their turn and drop all later ones; a
+    ``message`` stands for itself, even if its turn has one already. Events with
     equal ``seq`` are ordered by turn, role and text, so the result is repeatable.
     Null texts are empty.
     """
     order = [F.col(c).asc_nulls_first() for c in ("seq", "turn", "role", "text")]
     ahead = Window.partitionBy("conv_id").orderBy(*(F.col(c).desc_nulls_last() for c in ("seq", "turn", "role", "text"))) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    until_now = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = Window.partitionBy("conv_id", "turn").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
     cut = F.min(F.when(F.col("kind").isin("edit", "regenerate"), F.col("turn"))).over(ahead)
     kept = events.withColumn("cut", cut).where(F.col("cut").isNull() | (F.col("turn") < F.col("cut")))
-    pieces = kept.withColumn("message", F.sum(F.col("kind").isin(*REPLACING).cast("int")).over(until_now)) \
-        .withColumn("piece", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    pieces = kept.withColumn("piece", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))) \
+        .withColumn("begun", F.sum(F.col("kind").isin(*REPLACING).cast("int")).over(in_turn))
     told = F.sort_array(F.collect_list(F.struct("piece", F.coalesce("text", F.lit("")).alias("text"))))
-    return pieces.groupBy("conv_id", "message").agg(
-        F.min("turn").alias("turn"), F.min_by("role", "piece").alias("role"),
-        F.array_join(F.transform(told, lambda p: p["text"]), "").alias("text"))
+    return pieces.groupBy("conv_id", "turn", "begun").agg(
+        F.min("piece").alias("message"), F.min_by("role", "piece").alias("role"),
+        F.array_join(F.transform(told, lambda p: p["text"]), "").alias("text")).drop("begun")
 
 
 def render(messages: DataFrame) -> DataFrame:

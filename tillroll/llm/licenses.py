@@ -31,14 +31,30 @@ MORE_PHRASES = {
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4", "unlicense", "zlib")
 TAG = "spdx-license-identifier:"
 TOKEN = re.compile(r"\(|\)|[a-z0-9][a-z0-9.+-]*")
+NEXT_TOKEN = re.compile(rf"[ \t]*({TOKEN.pattern})")
+# How licence identifiers begin; an expression ends at any other word.
+FAMILIES = ("0bsd", "afl-", "agpl-", "apache-", "apsl-", "artistic-", "blueoak-", "bsd-", "bsl-", "cc-by-", "cc0-", "cddl-",
+            "cecill-", "cpl-", "ecl-", "epl-", "eupl-", "gfdl-", "gpl-", "isc", "lgpl-", "licenseref-", "mit", "mpl-",
+            "mulanpsl-", "ncsa", "ofl-", "openssl", "osl-", "php-", "postgresql", "python-", "ruby", "unicode-", "unlicense",
+            "upl-", "vim", "w3c", "wtfpl", "x11", "zlib", "zpl-")
 ORDER = {"or": 1, "and": 2, "with": 3}
 # Bytes that are no part of a word become spaces; A-Z become a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
 
 
+@cache
+def tags() -> ahocorasick.Automaton:
+    """Finds identifier tags in lower-cased text."""
+    found = ahocorasick.Automaton()
+    found.add_word(TAG, TAG)
+    found.make_automaton()
+    return found
+
+
 @cache
 def automaton() -> ahocorasick.Automaton:
+    """Finds notice phrases in words joined by single spaces."""
     found = ahocorasick.Automaton()
     for phrase, label in (PHRASES | MORE_PHRASES).items():
         found.add_word(f" {phrase} ", (phrase, label))
@@ -89,22 +105,26 @@ def evaluate(expression: str) -> tuple[set[str], bool]:
 
 
 def tagged_expressions(text: str) -> list[str]:
-    """The licence expression behind each identifier tag, up to its first foreign word."""
+    """The licence expression behind each identifier tag, up to its line's end or first foreign word."""
     found = []
     lowered = text.lower()
-    at = lowered.find(TAG)
-    while at >= 0:
-        end = lowered.find("\n", at)
-        line = lowered[at + len(TAG):end if end >= 0 else len(lowered)]
+    for end, _ in tags().iter(lowered):
         taken: list[str] = []
-        for token in TOKEN.findall(line):
-            operand = token not in ORDER and token != ")"
-            if operand and token != "(" and taken and taken[-1] not in ORDER and taken[-1] != "(":
+        after_operand = False
+        while token := NEXT_TOKEN.match(lowered, end + 1):
+            word = token[1]
+            if word in ORDER or word == ")":
+                after_operand = word == ")"
+            elif after_operand or word != "(" and not (word.startswith(FAMILIES) or taken and taken[-1] == "with"):
                 break
-            taken.append(token)
+            else:
+                after_operand = word != "("
+            taken.append(word)
+            end = token.end() - 1
+        while taken and taken[-1] in ORDER:
+            taken.pop()
         if taken:
             found.append(" ".join(taken))
-        at = lowered.find(TAG, at + len(TAG))
     return found
 
 

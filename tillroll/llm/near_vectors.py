@@ -93,12 +93,19 @@ def fit(sample: np.ndarray, rows: int, threshold: float, recall: float = TARGET_
     aside -= (aside * queries).sum(axis=1, keepdims=True) * queries
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     near = threshold * queries + (1 - threshold ** 2) ** 0.5 * aside
-    ranks = [visited.index(home[0]) for visited, home in zip(index.cells(queries), index.cells(near, 1))]
+    one, two = half_distances(queries[:, :half], index.first), half_distances(queries[:, half:], index.second)
+    ranks = []
+    for a, b, (home,) in zip(one, two, index.cells(near, 1)):
+        limit = a[home // size] + b[home % size]
+        # Cells nearer than the neighbour's, counted by half instead of visited.
+        ranks.append(np.searchsorted(np.sort(b), limit - a).sum())
     index.visits = int(np.quantile(ranks, recall, method="higher")) + 1
     return index
 
 
 def _unit(values: np.ndarray) -> np.ndarray:
+    # Scaled first, so that squares of very small or large components keep their digits.
+    values = values / np.abs(values).max(axis=1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 

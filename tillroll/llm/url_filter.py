@@ -22,7 +22,8 @@ from tillroll.sources.tables import table_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Host and path prefix, and the verdict for it.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-LONGEST_WORD = 24
+# What each letter of a word that was never seen takes from its log probability.
+LETTER_COST = 2.3
 
 
 def host_of(url: Column) -> Column:
@@ -52,14 +53,21 @@ class Segmenter:
         """``total`` counts all words, if ``counts`` has only those that a name may contain."""
         total = total or sum(counts.values()) or 1
         self.known = {word: math.log(n / total) for word, n in counts.items()}
+        self.sizes = sorted({len(word) for word in counts}, reverse=True)
         # A word that was never seen gets rarer with every letter.
-        self.unknown = [math.log(1 / total) - 2.3 * n for n in range(LONGEST_WORD + 1)]
+        self.unknown = math.log(1 / (total + 1))
 
     def split(self, name: str) -> tuple[str, ...]:
         best = [(0.0, 0)]
+        # The start from which an unknown word costs least, whatever its end.
+        begun = (0.0, 0)
         for end in range(1, len(name) + 1):
-            best.append(max((best[start][0] + self.known.get(name[start:end], self.unknown[end - start]), start)
-                            for start in range(max(0, end - LONGEST_WORD), end)))
+            choice = (begun[0] + self.unknown - LETTER_COST * end, begun[1])
+            for size in self.sizes:
+                if size <= end and (known := self.known.get(name[end - size:end])) is not None:
+                    choice = max(choice, (best[end - size][0] + known, end - size))
+            best.append(choice)
+            begun = max(begun, (choice[0] + LETTER_COST * end, end))
         words: list[str] = []
         end = len(name)
         while end:
@@ -78,31 +86,34 @@ def marked_names(host: str, path: str) -> list[str]:
 def word_counts(texts: Column, rows: DataFrame) -> DataFrame:
     """``word, count`` for every word of a-z in all rows."""
     words = rows.select(F.explode(F.split(F.lower(F.coalesce(texts, F.lit(""))), "[^a-z]+")).alias("word"))
-    return words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
+    return words.where(F.col("word") != "").groupBy("word").count()
 
 
 def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """``name, tokens`` for the distinct marked names: their likeliest words, marked alike.
+    """``id, tokens`` for the distinct marked names ``id, name``: their likeliest words, marked alike.
 
     Each name is joined with the counts of just those words that are a part of it.
     """
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    letters = F.length("name")
-    parts = names.select("name", letters.alias("letters"), F.explode(F.sequence(F.lit(3), letters)).alias("start")) \
-        .select("name", "start", F.explode(F.sequence(
-            F.lit(1), F.least(F.lit(LONGEST_WORD), F.col("letters") - F.col("start") + 1))).alias("size")) \
-        .select("name", F.substr("name", F.col("start"), F.col("size")).alias("word")).distinct()
-    known = parts.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    longest = names.agg(F.max(F.length("name"))).first()[0] or 0
+    total, sizes = counts.agg(F.sum("count"), F.collect_set(F.when(F.length("word") <= longest, F.length("word")))).first()
+    total = total or 1
+    at = F.sequence(F.lit(3), F.length("name"))
+    parts = names.select("id", "name", F.explode(F.array(*map(F.lit, sizes or [1]))).alias("size")) \
+        .where(F.length("name") >= F.col("size") + 2) \
+        .select("id", F.explode(F.array_distinct(F.transform(
+            F.slice(at, F.lit(1), F.size(at) - F.col("size") + 1),
+            lambda start: F.substr("name", start, F.col("size"))))).alias("word"))
+    known = parts.join(counts, "word").groupBy("id").agg(F.collect_list(F.struct("word", "count")).alias("known"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = []
-            for name, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for name, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 segmenter = Segmenter({k["word"]: k["count"] for k in found or []}, total)
                 tokens.append([name[:2] + word for word in segmenter.split(name[2:])])
-            yield pa.record_batch([batch.column(0), pa.array(tokens, pa.list_(pa.string()))], names=["name", "tokens"])
-    return names.select("name").join(known, "name", "left").select("name", "known") \
-        .mapInArrow(split, "name string, tokens array<string>")
+            yield pa.record_batch([batch.column(0), pa.array(tokens, pa.list_(pa.string()))], names=["id", "tokens"])
+    return names.select("id", "name").join(known, "id", "left").select("id", "name", "known") \
+        .mapInArrow(split, "id long, tokens array<string>")
 
 
 def summed(scores: Column) -> Column:
@@ -137,14 +148,18 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     # How often each name stands in URLs with a rule, and in those that a rule blocks.
     names = parsed.select(F.explode("names").alias("name"), "rule", block.alias("block")).groupBy("name") \
-        .agg(F.count("rule").alias("n"), F.coalesce(F.sum("block"), F.lit(0)).alias("block")).checkpoint()
-    tokens = names.join(split_names(names, counts), "name") \
+        .agg(F.count("rule").alias("n"), F.coalesce(F.sum("block"), F.lit(0)).alias("block")) \
+        .withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    tokens = names.join(split_names(names, counts), "id") \
         .select("name", "n", "block", F.explode("tokens").alias("token")).checkpoint()
     seen = tokens.where(F.col("n") > 0).groupBy("token").agg(F.sum("block").alias("block"), F.sum("n").alias("n"))
     in_blocked, in_allowed = seen.agg(F.sum(F.col("block") + 1), F.sum(F.col("n") - F.col("block") + 1)).first()
     odds = seen.select("token", (F.log((F.col("block") + 1) / F.lit(in_blocked or 1))
                                  - F.log((F.col("n") - F.col("block") + 1) / F.lit(in_allowed or 1))).alias("odds"))
-    of_names = tokens.select("name", "token").join(odds, "token").groupBy("name").agg(summed(F.col("odds")).alias("odds"))
+    # Written first: then both sides of the next join are plain shuffles, and a name that very many
+    # URLs share is split over tasks.
+    of_names = tokens.select("name", "token").join(odds, "token").groupBy("name") \
+        .agg(summed(F.col("odds")).alias("odds")).checkpoint()
     of_rows = parsed.select("row", F.explode("names").alias("name")).join(of_names, "name") \
         .groupBy("row").agg(summed(F.col("odds")).alias("odds"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))

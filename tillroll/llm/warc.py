@@ -34,14 +34,14 @@ SEEKABLE = 0x8F92EAB1
 DATE = "1970-01-01T00:00:00Z"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; with ``refers_to`` a revisit, which holds the headers but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = http.encode() + (payload if refers_to is None else b"")
     target = "".join(c for c in url or "" if c.isprintable())
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {DATE}", f"WARC-Target-URI: {target}",
+             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {DATE}", f"WARC-Target-URI: {target}",
              f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
              f"Content-Length: {len(block)}"]
     if refers_to is not None:
@@ -130,6 +130,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     the largest page_id of each group of equal ones.
     """
     checkpoint_dir(pages.sparkSession)
+    pages = pages.select("page_id", "url", "html")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     large = pages.where(F.octet_length(html) >= LEAST_REVISIT_BYTES) \
         .select("page_id", F.unhex(F.sha1(html.cast("binary"))).alias("digest")).checkpoint()
@@ -147,7 +148,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 def write_bundles(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (``page_id, url, html``) as bundles with their index to the new folder ``path``.
 
-    Null and empty html is an empty payload; repeated pages are repeated records.
+    Null and empty html is an empty payload; repeated pages are repeated records. A page
+    without an id keeps its payload, and its record has an empty identifier.
     """
     with_revisits(pages).mapInArrow(
         _bundles, "bundle string, content binary, index array<struct<page_id: long, frame: int, offset: int>>") \
@@ -167,7 +169,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
                     if headers["WARC-Type"] == "response" and hashlib.sha1(payload).digest() != digest:
                         raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
-                    number = lambda name: int(headers[name].split(":")[-1][:-1]) if name in headers else None
+                    numbers = {name: headers[name].split(":")[-1][:-1] for name in ("WARC-Record-ID", "WARC-Refers-To") if name in headers}
+                    number = lambda name: int(numbers[name]) if numbers.get(name) else None
                     rows.append({"page_id": number("WARC-Record-ID"), "payload_bytes": int(http.rsplit(b": ", 1)[1]),
                                  "payload_digest": digest.hex(), "record_type": headers["WARC-Type"],
                                  "refers_to": number("WARC-Refers-To")})
