@@ -47,8 +47,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    leaks = decontamination.benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = decontamination.benchmark_matches(docs, benchmark) \
+        .select(F.col("doc_id").alias("leak_doc"), F.col("text_hash").alias("leak_text")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_doc"))
+                     & (decontamination.text_hash(F.col("text")) == F.col("leak_text")), "left_anti")
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
