@@ -145,3 +145,39 @@ def event_gaps(df: DataFrame, entity: str, ts: str, tiebreak: str) -> DataFrame:
     prev = previous_in_order(df, entity, order, [ts])
     seconds = (F.col(ts) - F.col(f"prev_{ts}")).cast("interval second").cast("decimal(20,6)")
     return prev.withColumn("days_since_prev", seconds.cast("double") / 86400.0)
+
+
+def place_within(df: DataFrame, entity: str, order: Sequence[Column], name: str = "place") -> DataFrame:
+    """The row's place, from 1, among the rows of its entity in the total order ``order``.
+
+    Positions over the whole table replace a window per entity, so an entity with very
+    many rows is spread over many tasks. Only entities with several rows are joined back.
+    """
+    ranked, _ = global_positions(df, [F.col(entity).asc(), *order], "__pos")
+    # Written first: then both sides of the join are plain shuffles, and a large entity is split over tasks.
+    starts = ranked.groupBy(F.col(entity).alias("__entity")) \
+        .agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__rows")) \
+        .where(F.col("__rows") > 1).drop("__rows").checkpoint()
+    joined = ranked.join(starts, ranked[entity] == starts["__entity"], "left")
+    place = F.coalesce(F.col("__pos") - F.col("__start"), F.lit(0)) + 1
+    return joined.select(*(ranked[c] for c in df.columns), place.cast("bigint").alias(name))
+
+
+def group_quantiles(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str,
+                    buckets: int = 5) -> DataFrame:
+    """``NTILE(buckets)`` within each group of a total order, from one sort of all groups.
+
+    The groups' sizes reach the driver, one small row each: use it for groups whose number
+    is bounded, such as calendar months.
+    """
+    ranked, _ = global_positions(df, [*(F.col(g).asc() for g in groups), *order], "__pos")
+    sizes = ranked.groupBy(*groups).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__rows"))
+    sizes = df.sparkSession.createDataFrame(sizes.collect(), sizes.schema)
+    inside, rows = F.col("__pos") - F.col("__start"), F.col("__rows")
+    small = F.call_function("div", rows, F.lit(buckets).cast("long"))
+    # The first ``rows mod buckets`` buckets hold one row more.
+    in_larger = (rows % buckets) * (small + 1)
+    bucket = F.when(inside < in_larger, F.call_function("div", inside, small + 1)) \
+        .otherwise(rows % buckets + F.call_function("div", inside - in_larger, F.greatest(small, F.lit(1))))
+    return ranked.join(F.broadcast(sizes), list(groups)) \
+        .select(*(ranked[c] for c in df.columns), (bucket + 1).cast("int").alias(name))

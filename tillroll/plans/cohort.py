@@ -9,6 +9,7 @@ person, so a very active person cannot overload a task.
 * :func:`cohort_matrix` - the same as one row per cohort, one column per offset;
 * :func:`cohort_revenue_retention` - payment revenue by cohort and offset,
   relative to the cohort's first month;
+* :func:`cohort_lifetime_value` - revenue summed up by month offset, per cohort person;
 * :func:`approx_cohort_retention` and :func:`approx_monthly_buyers` - the
   same counts from HyperLogLog sketches, for inputs where exact distinct
   counting is too costly.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, months_between_starts
-from tillroll.functions.exact import pct
+from tillroll.functions.exact import pct, ratio
 from tillroll.operators.customers import order_payments, person_orders
 from tillroll.plans import sqltext as q
 from tillroll.sources.tables import Tables
@@ -88,6 +89,29 @@ def cohort_revenue_retention(purchases: DataFrame, buyers: DataFrame,
         pct("revenue", "first_revenue").alias("revenue_pct_of_first"))
 
 
+def cohort_lifetime_value(purchases: DataFrame, buyers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Revenue of each cohort by months since its first, summed up and per person.
+
+    Every month up to the latest order of all cohorts has a row, also without orders.
+    """
+    monthly = dated_person_months(purchases, buyers) \
+        .join(order_payments(payments).select("order_id", "paid"), "order_id", "left") \
+        .groupBy("customer_unique_id", "month").agg(F.sum("paid").alias("paid"))
+    sums = _with_cohort(monthly).groupBy("cohort_month", "month_number").agg(
+        F.sum("paid").alias("revenue"), F.count(F.lit(1)).alias("persons"))
+    last = F.max(F.add_months("cohort_month", F.col("month_number"))).over(Window.partitionBy())
+    # One row per cohort and month from here on.
+    cohorts = sums.withColumn("last", last).where("month_number = 0").select(
+        "cohort_month", F.col("persons").alias("cohort_users"),
+        F.explode(F.sequence(F.lit(0), months_between_starts("last", "cohort_month"))).alias("month_number"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month_number")
+    return cohorts.join(sums.drop("persons"), ["cohort_month", "month_number"], "left") \
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)")) \
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(38,2)")) \
+        .select("cohort_month", "month_number", F.col("cohort_users").cast("bigint"), "revenue", "cumulative_revenue",
+                ratio("cumulative_revenue", "cohort_users", 2, 38).alias("value_per_person"))
+
+
 def approx_cohort_retention(purchases: DataFrame, buyers: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Cohort retention with HyperLogLog distinct counts of persons."""
@@ -131,6 +155,13 @@ def cohort_revenue_retention_query(spark: SparkSession, folder: str) -> DataFram
         t.rows("payments", "order_id", "payment_sequential", "payment_value"))
 
 
+def cohort_lifetime_value_query(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cohort_lifetime_value(
+        *_orders(spark, folder),
+        t.rows("payments", "order_id", "payment_sequential", "payment_value"))
+
+
 def approx_cohort_retention_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_cohort_retention(*_orders(spark, folder))
 
@@ -187,6 +218,25 @@ SELECT a.cohort_month, a.month_number, CAST(a.orders AS BIGINT) AS orders, a.rev
 FROM a LEFT JOIN f USING (cohort_month)
 """
 
+COHORT_LIFETIME_VALUE_SQL = f"""
+WITH o AS ({_MONTHS}),
+c AS (SELECT customer_unique_id, min(month) AS cohort_month FROM o GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1),
+pay AS (SELECT order_id, sum(payment_value) AS paid
+        FROM {q.distinct_table('payments')} x GROUP BY 1),
+a AS (SELECT c.cohort_month, {_OFFSET} AS month_number, sum(pay.paid) AS revenue
+      FROM o JOIN c USING (customer_unique_id) LEFT JOIN pay USING (order_id) GROUP BY 1, 2),
+grid AS (SELECT cohort_month, cohort_users, CAST(unnest(generate_series(0, (
+           SELECT max({_OFFSET}) FROM o))) AS INTEGER) AS month_number FROM sz),
+r AS (SELECT cohort_month, month_number, cohort_users, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue
+      FROM grid LEFT JOIN a USING (cohort_month, month_number)),
+s AS (SELECT *, CAST(sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_number)
+                     AS DECIMAL(38,2)) AS cumulative_revenue FROM r)
+SELECT cohort_month, month_number, CAST(cohort_users AS BIGINT) AS cohort_users, revenue, cumulative_revenue,
+       {q.ratio(q.cents('cumulative_revenue'), '100 * cohort_users', 2, 38)} AS value_per_person
+FROM s
+"""
+
 APPROX_MONTHLY_BUYERS_EXACT_SQL = f"""
 SELECT month, CAST(count(*) AS BIGINT) AS orders,
        CAST(count(DISTINCT customer_unique_id) AS DOUBLE) AS approx_buyers

@@ -6,6 +6,9 @@
   per order, orders without items included.
 * :func:`freight_share_by_state` - freight as a share of item revenue per
   buyer state and purchase month.
+* :func:`buyer_state_flows` - orders, items and revenue from seller state to buyer state.
+* :func:`seller_handover_delays` - who causes late deliveries: each seller by the shipping
+  deadlines of their own items, or the carrier.
 
 All are partial hash aggregates after joins on order and customer ids.
 """
@@ -79,9 +82,53 @@ def freight_share_by_state(purchases: DataFrame, buyers: DataFrame,
         pct("freight_total", "price_total + freight_total").alias("freight_share_pct"))
 
 
+def buyer_state_flows(items: DataFrame, purchases: DataFrame, buyers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row per pair of seller and buyer state; null states are a value of their own."""
+    located = items.join(purchases.select("order_id", "customer_id"), "order_id") \
+        .join(buyers.select("customer_id", F.col("customer_state").alias("buyer_state")), "customer_id") \
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    # First by order, so that counting distinct orders needs no copy of the rows.
+    return located.groupBy("seller_state", "buyer_state", "order_id") \
+        .agg(F.count(F.lit(1)).alias("items"), F.sum(item_revenue()).alias("revenue")) \
+        .groupBy("seller_state", "buyer_state").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
+def seller_handover_delays(items: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Late handovers per seller, and late orders by who delayed them."""
+    handed = items.where(F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull()) \
+        .join(purchases.where(F.col("order_delivered_carrier_date").isNotNull()), "order_id") \
+        .select("seller_id", (F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("handed_late"),
+                F.coalesce(date_diff_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0,
+                           F.lit(False)).alias("arrived_late"))
+    late, arrived = F.col("handed_late"), F.col("arrived_late")
+    return handed.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if(late).alias("late_handovers"),
+        F.count_if(late & arrived).alias("late_by_seller"), F.count_if(~late & arrived).alias("late_by_carrier")) \
+        .select("seller_id", "items", "late_handovers", pct("late_handovers", "items").alias("late_handover_pct"),
+                "late_by_seller", "late_by_carrier")
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def buyer_state_flows_query(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return buyer_state_flows(
+        t.rows("purchase_items", "order_id", "order_item_id", "seller_id", "price", "freight_value"),
+        t.rows("purchases", "order_id", "customer_id"), t.rows("buyers", "customer_id", "customer_state"),
+        t.rows("sellers", "seller_id", "seller_state"))
+
+
+def seller_handover_delays_query(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return seller_handover_delays(
+        t.rows("purchase_items", "order_id", "order_item_id", "seller_id", "shipping_limit_date"),
+        t.rows("purchases", "order_id", "order_delivered_carrier_date", "order_delivered_customer_date",
+               "order_estimated_delivery_date"))
+
+
 def state_delivery_performance_query(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return state_delivery_performance(
@@ -157,3 +204,26 @@ SELECT customer_state, month, CAST(items AS BIGINT) AS items, price_total, freig
          AS freight_share_pct
 FROM g
 """
+
+BUYER_STATE_FLOWS_SQL = f"""
+SELECT s.seller_state, b.customer_state AS buyer_state, count(DISTINCT i.order_id) AS orders, count(*) AS items,
+       CAST(sum(i.price + i.freight_value) AS DECIMAL(38,2)) AS revenue
+FROM {q.distinct_table('purchase_items')} i JOIN {q.distinct_table('purchases')} p USING (order_id)
+JOIN {q.distinct_table('buyers')} b USING (customer_id) LEFT JOIN sellers s ON s.seller_id = i.seller_id
+GROUP BY 1, 2
+"""
+
+SELLER_HANDOVER_DELAYS_SQL = f"""
+WITH h AS (SELECT i.seller_id, p.order_delivered_carrier_date > i.shipping_limit_date AS late,
+                  coalesce(CAST(p.order_delivered_customer_date AS DATE) > CAST(p.order_estimated_delivery_date AS DATE),
+                           false) AS arrived
+           FROM {q.distinct_table('purchase_items')} i JOIN {q.distinct_table('purchases')} p USING (order_id)
+           WHERE i.seller_id IS NOT NULL AND i.shipping_limit_date IS NOT NULL
+             AND p.order_delivered_carrier_date IS NOT NULL),
+g AS (SELECT seller_id, count(*) AS items, count(*) FILTER (WHERE late) AS late_handovers,
+             count(*) FILTER (WHERE late AND arrived) AS late_by_seller,
+             count(*) FILTER (WHERE NOT late AND arrived) AS late_by_carrier FROM h GROUP BY 1)
+SELECT seller_id, items, late_handovers, {q.pct('late_handovers', 'items')} AS late_handover_pct,
+       late_by_seller, late_by_carrier
+FROM g
+"""
