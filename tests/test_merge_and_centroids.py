@@ -1,7 +1,7 @@
 import pytest
 
 from tillroll.operators.geo import zip_centroids
-from tillroll.sources.merge import merge_batch, read_current
+from tillroll.sources.merge import merge_batch, publish_version, read_current, read_version
 
 
 def test_merge_replaces_changed_rows_and_keeps_the_others(spark, tmp_path):
@@ -15,6 +15,20 @@ def test_merge_replaces_changed_rows_and_keeps_the_others(spark, tmp_path):
         [(1, "a"), (2, "new"), (3, None), (4, "d")]
 
 
+def test_a_small_merge_leaves_the_other_buckets_files(spark, tmp_path):
+    root = str(tmp_path / "table")
+    data = spark.range(500).selectExpr("id", "'old' AS name")
+    publish_version(spark, data, root, ["id"], buckets=8)
+    before = read_version(spark, root)
+    result = merge_batch(spark, root, spark.createDataFrame([(7, "new"), (8, "old")], data.schema), ["id"])
+    after = read_version(spark, root)
+    assert (result.updated, result.unchanged, result.rows_after) == (1, 1, 500)
+    assert len(before.parts) == 8 and sum(before.parts[b] != after.parts[b] for b in before.parts) == 1
+    rows = dict(map(tuple, read_current(spark, root, data.schema).collect()))
+    assert len(rows) == 500 and [i for i, name in rows.items() if name == "new"] == [7]
+    assert merge_batch(spark, root, data.limit(0), ["id"]).version == result.version
+
+
 def test_centroids_keep_all_digits_of_coordinates(spark):
     lats, lngs = [-23.54762130017391, -23.54762130017399], [-46.63561123456789, -46.60361198765432]
     points = spark.createDataFrame(

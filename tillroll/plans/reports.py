@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,17 +134,25 @@ def chart_tables(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def full_report_run(spark: SparkSession, src: str, target: str, out: str,
-                    mode: str = "skip") -> DataFrame:
-    """Load (or skip), run the eleven analyses once, write CSVs, bundle and charts.
+class RejectedLoad(RuntimeError):
+    """Raised before any report when rows of the new tables break a rule."""
+
+    def __init__(self, report: list[tuple]):
+        self.violations = {table: violations for table, _, violations, _ in report if violations}
+        super().__init__("the load was rejected; rows that break a rule: "
+                         + ", ".join(f"{table} ({n})" for table, n in self.violations.items()))
+
+
+def full_report_run(spark: SparkSession, src: str, target: str, out: str, mode: str = "skip", fmt: str = "parquet",
+                    files: Mapping[str, str] | None = None) -> DataFrame:
+    """Load (or skip), run the eleven analyses once, write CSVs, bundle and charts to the new folder ``out``.
 
     Returns ``report, row_count`` for the eleven CSV results. A rejected load stops
-    the run, also where an older snapshot exists.
+    the run, also where an older snapshot exists. ``fmt`` and ``files`` are as in ``load``.
     """
-    result = load(spark, src, target, mode=mode)
+    result = load(spark, src, target, mode=mode, fmt=fmt, files=files)
     if result.action == "rejected":
-        broken = ", ".join(f"{table} ({violations})" for table, _, violations, _ in result.report if violations)
-        raise RuntimeError(f"the load was rejected; rows that break a rule: {broken}")
+        raise RejectedLoad(result.report)
     results = compute_results(spark, result.snapshot, os.path.join(out, "results"))
     counts = []
     for name, df in results.items():
@@ -157,6 +165,29 @@ def full_report_run(spark: SparkSession, src: str, target: str, out: str,
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+REPORTS = "reports-"
+DONE = "_COMPLETE"
+
+
+def refresh(spark: SparkSession, export: str, files: Mapping[str, str], target: str, out: str) -> DataFrame:
+    """Replace tables and reports by those of a CSV export whose files have names of their own.
+
+    Each run writes its reports to a new folder in ``out``, marked when it is whole. A run that
+    finds files missing (``MissingInputs``) or rows that break a rule (``RejectedLoad``) writes none, and
+    the earlier tables and reports stay as they are; :func:`current_reports` names the latest.
+    """
+    folder = os.path.join(out, f"{REPORTS}{fs.version_stamp()}-{os.urandom(4).hex()}")
+    counts = full_report_run(spark, export, target, folder, mode="replace", fmt="csv", files=files)
+    fs.write_text(spark, os.path.join(folder, DONE), "")
+    return counts
+
+
+def current_reports(spark: SparkSession, out: str) -> str | None:
+    """Folder of the newest whole set of reports, or None."""
+    folders = [os.path.join(out, d) for d in fs.list_dirs(spark, out) if d.startswith(REPORTS)]
+    return next((f for f in reversed(folders) if fs.exists(spark, os.path.join(f, DONE))), None)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -1,34 +1,40 @@
 """Keyed upsert of a batch into a published table.
 
-A published table is a folder of versions, each complete once its marker is
-written; readers take the newest complete version::
+A published table is a folder of versions. Its rows are dealt to buckets by a hash of
+their key, and a version holds only the buckets that changed with it::
 
-    <root>/version-<utc time>-<random>/...parquet   + _COMPLETE
+    <root>/version-<utc time>-<random>/bucket=<n>/...parquet
+    <root>/version-.../_COMPLETE          written last: the version and rows of every bucket
+
+Readers take the newest version with a marker, which names the folders of all
+buckets, so a table switches at once however many buckets a merge has written.
 
 Merging a batch: new keys are inserted, keys whose row differs are replaced,
 identical rows change nothing. The outcome of every distinct batch row comes
 from one left join of the batch with the current version on the key (NULLs
-compare equal, so a NULL column counts as unchanged when it stays NULL). The
-new version is the current rows whose key is not in the batch plus the batch
-rows; it is written whole and then marked, so each table switches at once.
-A merge that changes nothing writes no version, so replaying a batch is a
-no-op.
+compare equal, so a NULL column counts as unchanged when it stays NULL). Buckets
+without an inserted or replaced row keep their files. A merge that changes nothing
+writes no version, so replaying a batch is a no-op.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import fs
 
 MARKER = "_COMPLETE"
 PREFIX = "version-"
+BUCKET = "bucket"
+# Buckets of a new table: enough that a small batch touches little of a large table.
+BUCKETS = 64
 
 
 @dataclass
@@ -40,7 +46,20 @@ class MergeResult:
     version: str | None
 
 
+@dataclass(frozen=True)
+class Version:
+    """Number of buckets, and the folder and row count of each that has rows."""
+
+    buckets: int
+    parts: dict[int, tuple[str, int]]
+
+    @property
+    def rows(self) -> int:
+        return sum(rows for _, rows in self.parts.values())
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version, or None."""
     for name in reversed([d for d in fs.list_dirs(spark, root) if d.startswith(PREFIX)]):
         folder = os.path.join(root, name)
         if fs.exists(spark, os.path.join(folder, MARKER)):
@@ -48,40 +67,71 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    stamp = fs.version_stamp()
-    folder = os.path.join(root, f"{PREFIX}{stamp}-{os.urandom(4).hex()}")
-    df.write.mode("errorifexists").parquet(folder)
-    rows = spark.read.parquet(folder).count()
-    fs.write_text(spark, os.path.join(folder, MARKER), json.dumps({"rows": rows}))
+def read_version(spark: SparkSession, root: str) -> Version | None:
+    folder = current_version(spark, root)
+    if folder is None:
+        return None
+    stored = json.loads(fs.read_text(spark, os.path.join(folder, MARKER)))
+    return Version(stored["buckets"], {int(b): (name, rows) for b, (name, rows) in stored["parts"].items()})
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def _publish(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str], buckets: int,
+             kept: dict[int, tuple[str, int]]) -> str:
+    """Write ``df`` as a version that has the buckets ``kept`` besides its own."""
+    name = f"{PREFIX}{fs.version_stamp()}-{os.urandom(4).hex()}"
+    folder = os.path.join(root, name)
+    df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET) \
+        .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    own = {}
+    if any(d.startswith(f"{BUCKET}=") for d in fs.list_dirs(spark, folder)):
+        own = {r[0]: (name, r[1]) for r in spark.read.parquet(folder).groupBy(BUCKET).count().collect()}
+    fs.write_text(spark, os.path.join(folder, MARKER), json.dumps({"buckets": buckets, "parts": kept | own}))
     return folder
 
 
+def publish_version(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str], buckets: int = BUCKETS) -> str:
+    """Publish ``df`` as the whole table; ``key`` deals its rows to ``buckets`` buckets."""
+    return _publish(spark, df, root, key, buckets, {})
+
+
+def _read_parts(spark: SparkSession, root: str, version: Version | None, schema, only: set[int] | None = None) -> DataFrame:
+    folders = [os.path.join(root, name, f"{BUCKET}={b}") for b, (name, _) in (version.parts if version else {}).items()
+               if only is None or b in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
-    folder = current_version(spark, root)
-    if folder is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return _read_parts(spark, root, read_version(spark, root), schema)
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str]) -> MergeResult:
     """Upsert ``batch`` into the table at ``root`` by ``key``."""
-    current = read_current(spark, root, batch.schema)
+    version = read_version(spark, root)
+    buckets = version.buckets if version else BUCKETS
     incoming = batch.distinct()
     others = [c for c in batch.columns if c not in key]
-    old = current.select(*key, *(F.col(c).alias(f"__old_{c}") for c in others),
-                         F.lit(True).alias("__known"))
+    old = _read_parts(spark, root, version, batch.schema).select(
+        *key, *(F.col(c).alias(f"__old_{c}") for c in others), F.lit(True).alias("__known"))
     compared = incoming.join(old, key, "left")
     same = reduce(lambda a, b: a & b,
                   (F.col(c).eqNullSafe(F.col(f"__old_{c}")) for c in others), F.lit(True))
     outcome = F.when(F.col("__known").isNull(), "inserted") \
         .when(same, "unchanged").otherwise("updated")
-    counts = {r[0]: r[1] for r in compared.groupBy(outcome.alias("o")).count().collect()}
-    inserted, updated = counts.get("inserted", 0), counts.get("updated", 0)
-    version = current_version(spark, root)
-    if inserted or updated or version is None:
-        winners = incoming.dropDuplicates(key)
-        kept = current.join(winners.select(*key), key, "left_anti")
-        version = publish_version(spark, kept.unionByName(winners), root)
-    rows_after = spark.read.parquet(version).count()
-    return MergeResult(inserted, updated, counts.get("unchanged", 0), rows_after, version)
+    counts = {"inserted": 0, "updated": 0, "unchanged": 0}
+    touched = set()
+    for name, bucket, rows in compared.groupBy(outcome.alias("o"), bucket_of(key, buckets).alias("b")).count().collect():
+        counts[name] += rows
+        if name != "unchanged":
+            touched.add(bucket)
+    folder = current_version(spark, root)
+    if touched or version is None:
+        winners = incoming.where(bucket_of(key, buckets).isin(touched)).dropDuplicates(key)
+        stay = _read_parts(spark, root, version, batch.schema, touched).join(winners.select(*key), key, "left_anti")
+        kept = {b: part for b, part in (version.parts if version else {}).items() if b not in touched}
+        folder = _publish(spark, stay.unionByName(winners), root, key, buckets, kept)
+        version = read_version(spark, root)
+    return MergeResult(**counts, rows_after=version.rows, version=folder)

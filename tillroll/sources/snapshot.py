@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.validate import row_counts, validation_report
 from tillroll.schemas import TABLE_NAMES, TABLES
 from tillroll.sources import fs
-from tillroll.sources.csv import read_table_csv
+from tillroll.sources.csv import read_table_csv, unreadable_numbers
 from tillroll.sources.tables import read_table, table_path
 
 MARKER = "_COMPLETE"
@@ -44,26 +44,30 @@ class MissingInputs(FileNotFoundError):
 class LoadResult:
     action: str                 # 'loaded', 'replaced', 'skipped' or 'rejected'
     snapshot: str | None        # folder of the visible snapshot after the run
-    report: list[tuple]         # (table_name, row_count, violations, published)
+    report: list[tuple]         # (table_name, row_count or None if unread, violations, published)
 
 
-def input_path(src: str, table: str, fmt: str) -> str:
+def input_path(src: str, table: str, fmt: str, files: Mapping[str, str] | None = None) -> str:
+    """Where ``table`` lies in ``src``: under its name in ``files``, else under its own."""
+    if files and table in files:
+        return os.path.join(src, files[table])
     return table_path(src, table) if fmt == "parquet" else os.path.join(src, f"{table}.csv")
 
 
-def missing_inputs(spark: SparkSession, src: str, fmt: str = "parquet") -> list[str]:
-    return [t for t in TABLE_NAMES if not fs.exists(spark, input_path(src, t, fmt))]
+def missing_inputs(spark: SparkSession, src: str, fmt: str = "parquet", files: Mapping[str, str] | None = None) -> list[str]:
+    return [t for t in TABLE_NAMES if not fs.exists(spark, input_path(src, t, fmt, files))]
 
 
-def read_inputs(spark: SparkSession, src: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, src: str, fmt: str = "parquet",
+                files: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """Typed read of the nine raw tables; names every missing one first."""
-    missing = missing_inputs(spark, src, fmt)
+    missing = missing_inputs(spark, src, fmt, files)
     if missing:
         raise MissingInputs(missing)
     if fmt == "parquet":
-        return {t: read_table(spark, src, t) for t in TABLE_NAMES}
+        return {t: spark.read.schema(TABLES[t].schema).parquet(input_path(src, t, fmt, files)) for t in TABLE_NAMES}
     if fmt == "csv":
-        return {t: read_table_csv(spark, input_path(src, t, fmt), t) for t in TABLE_NAMES}
+        return {t: read_table_csv(spark, input_path(src, t, fmt, files), t) for t in TABLE_NAMES}
     raise ValueError(f"unknown input format {fmt!r}")
 
 
@@ -115,9 +119,11 @@ def has_purchases(spark: SparkSession, folder: str | None) -> bool:
 
 
 def load(spark: SparkSession, src: str, target: str, mode: str = "skip",
-         fmt: str = "parquet") -> LoadResult:
+         fmt: str = "parquet", files: Mapping[str, str] | None = None) -> LoadResult:
     """Load the raw tables into ``target`` unless a usable snapshot exists.
 
+    ``files`` maps tables to their file names in ``src``, for exports with names of their own.
+
     ``mode='skip'`` keeps a complete snapshot whose purchases table has rows;
     ``mode='replace'`` always loads. A load validates every rule and
     publishes only when no rule is violated; otherwise nothing new becomes
@@ -125,7 +131,7 @@ def load(spark: SparkSession, src: str, target: str, mode: str = "skip",
     """
     if mode not in ("skip", "replace"):
         raise ValueError("mode must be 'skip' or 'replace'")
-    missing = missing_inputs(spark, src, fmt)
+    missing = missing_inputs(spark, src, fmt, files)
     if missing:
         raise MissingInputs(missing)
     existing = current_snapshot(spark, target)
@@ -133,7 +139,12 @@ def load(spark: SparkSession, src: str, target: str, mode: str = "skip",
         counts = snapshot_counts(spark, existing)
         return LoadResult("skipped", existing,
                           [(t, counts.get(t, 0), 0, True) for t in TABLE_NAMES])
-    tables = read_inputs(spark, src, fmt)
+    if fmt == "csv":
+        # Text where a number belongs would fail every later read, so it is counted first.
+        wrong = {t: unreadable_numbers(spark, input_path(src, t, fmt, files), t) for t in TABLE_NAMES}
+        if any(wrong.values()):
+            return LoadResult("rejected", existing, [(t, None, n, False) for t, n in wrong.items()])
+    tables = read_inputs(spark, src, fmt, files)
     violations = {r[0]: r[1] for r in validation_report(tables).groupBy("table_name")
                   .agg(F.sum("violations")).collect()}
     counts = {r[0]: r[1] for r in row_counts(tables).collect()}
