@@ -3,11 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from tillroll.operators.ordering import group_quantiles, place_within
-from tillroll.plans import cohort, delivery, facts, migration, reviews
-from pyspark.sql import functions as F
+from tillroll.plans import cohort, cube, delivery, facts, migration, repeat, reviews
 
 CASES = [
     (facts.order_facts_query, facts.ORDER_FACTS_SQL),
@@ -15,6 +15,8 @@ CASES = [
     (cohort.cohort_lifetime_value_query, cohort.COHORT_LIFETIME_VALUE_SQL),
     (delivery.buyer_state_flows_query, delivery.BUYER_STATE_FLOWS_SQL),
     (delivery.seller_handover_delays_query, delivery.SELLER_HANDOVER_DELAYS_SQL),
+    (cube.sales_cube_query, cube.SALES_CUBE_SQL),
+    (repeat.reorder_curve_query, repeat.REORDER_CURVE_SQL),
     (reviews.review_words_by_score_query, reviews.REVIEW_WORDS_BY_SCORE_SQL),
 ]
 
@@ -52,6 +54,19 @@ def test_places_and_quantiles_within_groups(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_recent_buyers_are_at_risk_only_while_observed(spark):
+    # Made-up orders: one person returns after two days, one at once, one bought a day before the last order of all.
+    orders = [("o1", "c1", 1), ("o2", "c2", 3), ("o3", "c3", 1), ("o4", "c4", 1), ("o5", "c5", 2)]
+    purchases = spark.createDataFrame([(o, c, datetime(2018, 1, day)) for o, c, day in orders],
+                                      "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz")
+    buyers = spark.createDataFrame([("c1", "p1"), ("c2", "p1"), ("c3", "p2"), ("c4", "p2"), ("c5", "p3")],
+                                   "customer_id string, customer_unique_id string")
+    rows = repeat.reorder_curve(purchases, buyers).orderBy("day").collect()
+    assert [(r.day, r.at_risk, r.reordered) for r in rows] == [(0, 3, 1), (1, 2, 0), (2, 1, 1)]
+    assert [r.reorder_share for r in rows] == pytest.approx([1 / 3, 1 / 3, 1])
+    assert repeat.reorder_curve(purchases.limit(0), buyers).count() == 0
+
+
 def test_one_order_is_one_row_of_facts(spark):
     day = datetime(2018, 1, 2)
     one = facts.order_facts(

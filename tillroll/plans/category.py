@@ -169,7 +169,7 @@ def review_score_by_category_query(spark: SparkSession, folder: str) -> DataFram
 
 # ---------------------------------------------------------------- SQL statements
 
-_LABELLED = f"""
+CATEGORY_LABELS_SQL = f"""
 SELECT i.*, coalesce(cn.product_category_name_english, pr.product_category_name, 'unknown')
          AS category
 FROM {q.distinct_table('purchase_items')} i
@@ -179,11 +179,11 @@ LEFT JOIN {q.distinct_table('category_names')} cn
 """
 
 ITEM_CATEGORY_LABELS_SQL = f"""
-SELECT order_id, order_item_id, product_id, category FROM ({_LABELLED})
+SELECT order_id, order_item_id, product_id, category FROM ({CATEGORY_LABELS_SQL})
 """
 
 CATEGORY_WEEKLY_GMV_SQL = f"""
-WITH l AS ({_LABELLED}),
+WITH l AS ({CATEGORY_LABELS_SQL}),
 w AS (SELECT CAST(date_trunc('week', p.order_purchase_timestamp) AS DATE) AS week, l.category,
              CAST(sum(l.price + l.freight_value) AS DECIMAL(38,2)) AS gmv,
              CAST(count(*) AS BIGINT) AS items_sold
@@ -200,7 +200,7 @@ FROM g ORDER BY week, gmv DESC NULLS FIRST, category
 TOP_CATEGORIES_SQL = f"""
 SELECT category, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
        CAST(sum(price + freight_value) AS DECIMAL(38,2)) AS gmv
-FROM ({_LABELLED}) GROUP BY category
+FROM ({CATEGORY_LABELS_SQL}) GROUP BY category
 ORDER BY gmv DESC NULLS FIRST, category LIMIT 10
 """
 
@@ -212,7 +212,7 @@ ORDER BY category, week
 
 CATEGORY_PAIR_COUNTS_SQL = f"""
 WITH oc AS (SELECT order_id, category, sum(price + freight_value) AS gmv
-            FROM ({_LABELLED}) GROUP BY 1, 2)
+            FROM ({CATEGORY_LABELS_SQL}) GROUP BY 1, 2)
 SELECT a.category AS category_a, b.category AS category_b, CAST(count(*) AS BIGINT) AS orders,
        CAST(CASE WHEN count(a.gmv) + count(b.gmv) > 0
                  THEN coalesce(sum(a.gmv), 0) + coalesce(sum(b.gmv), 0) END AS DECIMAL(38,2))
@@ -224,7 +224,7 @@ GROUP BY 1, 2
 REVIEW_SCORE_BY_CATEGORY_SQL = f"""
 WITH r AS (SELECT DISTINCT review_id, order_id, review_score FROM reviews
            WHERE review_score IS NOT NULL),
-oc AS (SELECT DISTINCT order_id, category FROM ({_LABELLED})),
+oc AS (SELECT DISTINCT order_id, category FROM ({CATEGORY_LABELS_SQL})),
 j AS (SELECT oc.category, r.review_score FROM r JOIN oc ON r.order_id = oc.order_id),
 g AS (SELECT category, count(*) AS n, sum(review_score) AS total,
              count(*) FILTER (WHERE review_score <= 2) AS low FROM j GROUP BY 1)

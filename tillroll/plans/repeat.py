@@ -7,18 +7,20 @@
   a very large share of all orders is still spread over many tasks.
 * :func:`repeat_intervals` summarises the gaps: count, buyers, exact mean,
   exact median, minimum and maximum, in days rounded half away from zero.
+* :func:`reorder_curve` is the share of persons who have ordered again by any day after
+  their first order, with recent buyers at risk only as long as they were observed.
 * :func:`repeat_rate` is the share of persons with more than one order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import elapsed_seconds
 from tillroll.functions.exact import pct, ratio
 from tillroll.operators.customers import person_orders
-from tillroll.operators.ordering import event_gaps, global_positions
+from tillroll.operators.ordering import event_gaps, global_positions, place_within
 from tillroll.plans import sqltext as q
 from tillroll.sources.tables import Tables
 
@@ -158,3 +160,50 @@ SELECT CAST(total_users AS BIGINT) AS total_users, CAST(repeat_users AS BIGINT)
        {q.pct('repeat_users', 'total_users')} AS repeat_rate_pct
 FROM a
 """
+
+
+def reorder_curve(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+    """``day, at_risk, reordered, reorder_share``: who has ordered again by any day after their first order.
+
+    A person with one order is at risk up to the latest order of all, and is not counted as lost before:
+    the share is one minus the Kaplan-Meier estimate of not having returned. Only dated orders count.
+    """
+    dated = person_orders(purchases.where(F.col("order_purchase_timestamp").isNotNull()), buyers, "order_purchase_timestamp")
+    placed = place_within(dated, "customer_unique_id", [F.col("order_purchase_timestamp").asc(), F.col("order_id").asc()])
+    latest = dated.agg(F.max("order_purchase_timestamp")).scalar()
+    waits = placed.where(F.col("place") <= 2).groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("first"), F.max("order_purchase_timestamp").alias("second"),
+        F.count(F.lit(1)).alias("orders")) \
+        .select((F.col("orders") == 2).alias("ended"), F.floor(
+            elapsed_seconds("first", F.when(F.col("orders") == 2, F.col("second")).otherwise(latest)) / 86400).cast("int").alias("day"))
+    days = waits.groupBy("day").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("reordered"))
+    every = days.agg(F.max("day").alias("last")).where(F.col("last").isNotNull()) \
+        .select(F.explode(F.sequence(F.lit(0), F.col("last"))).alias("day"))
+    # One row per day from here on, so a window over all of them is small.
+    onward = Window.partitionBy(F.lit(0)).orderBy("day")
+    return every.join(days, "day", "left").fillna(0, ["waits", "reordered"]) \
+        .withColumn("at_risk", F.sum("waits").over(onward.rowsBetween(0, Window.unboundedFollowing))) \
+        .select("day", "at_risk", "reordered",
+                (1 - F.product(1 - F.col("reordered") / F.col("at_risk")).over(onward)).alias("reorder_share"))
+
+
+def reorder_curve_query(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reorder_curve(t.rows("purchases", "order_id", "customer_id", "order_purchase_timestamp"),
+                         t.rows("buyers", "customer_id", "customer_unique_id"))
+
+
+REORDER_CURVE_SQL = f"""
+WITH o AS (SELECT b.customer_unique_id AS person, p.order_purchase_timestamp AS ts,
+                  row_number() OVER (PARTITION BY b.customer_unique_id ORDER BY p.order_purchase_timestamp) AS k,
+                  max(p.order_purchase_timestamp) OVER () AS latest
+           FROM {q.distinct_table('purchases')} p JOIN {q.distinct_table('buyers')} b USING (customer_id)
+           WHERE p.order_purchase_timestamp IS NOT NULL),
+w AS (SELECT count(*) = 2 AS ended, (epoch_us(CASE WHEN count(*) = 2 THEN max(ts) ELSE max(latest) END)
+                                     - epoch_us(min(ts))) // 86400000000 AS day
+      FROM o WHERE k <= 2 GROUP BY person),
+d AS (SELECT CAST(unnest(generate_series(0, (SELECT max(day) FROM w))) AS INTEGER) AS day),
+r AS (SELECT d.day, (SELECT count(*) FROM w WHERE w.day >= d.day) AS at_risk,
+             (SELECT count(*) FROM w WHERE w.day = d.day AND ended) AS reordered FROM d)
+SELECT day, at_risk, reordered, 1 - product(1 - reordered / at_risk) OVER (ORDER BY day) AS reorder_share FROM r
+"""
