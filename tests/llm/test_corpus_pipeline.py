@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline over small rows; all texts are made up for the tests."""
 
+import random
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,3 +34,30 @@ def test_leaked_passages_go(spark, tmp_path):
     docs = documents(spark, [(1, f"it says: {passage.upper()}!"), (2, "the river flows past"), (None, "clean"), (4, None)])
     got = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id or 0 for r in got) == [0, 2, 4]
+
+
+def test_whole_run_drops_each_kind_of_bad_document(spark, tmp_path):
+    pick = random.Random(1)
+    # Invented languages and insults.
+    words = {"aa": ["kato", "rilo", "mako", "tilo", "sano", "lipo", "noka", "rami"],
+             "bb": ["schurn", "brachtel", "gewelt", "nachtig", "krolten", "stumpfer", "zwirgen", "flachten"]}
+    insults = ["zorkel", "blimfat", "grubnik"]
+    passage = "what is the name of the river that flows past the castle"
+    rows = []
+    for i in range(600):
+        lang = ("aa", "bb")[i % 2]
+        text = " ".join(pick.choices(words[lang], k=40)) + f" nr{i} x{i * 7}"
+        toxic = i % 3 == 0
+        rows.append((i, text + (" " + " ".join(pick.choices(insults, k=3)) if toxic else ""), lang, int(toxic)))
+    clean = {i for i, _, _, toxic in rows if not toxic}
+    odd = [(1000, None), (1001, "123 ..."), (1002, rows[1][1]), (1003, f"{rows[2][1]} {passage}")]
+    folder = str(tmp_path)
+    spark.createDataFrame([(i, t, lang, "web", len(t)) for i, t, lang, _ in rows]
+                          + [(i, t, None, "web", 0) for i, t in odd], DOCS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, toxic) for i, _, _, toxic in rows], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, folder).collect()
+    kept = {r.doc_id for r in got}
+    assert len(kept) == len(got) and not kept & {i for i, _ in odd}
+    assert len(kept - clean) <= 10 and len(kept) >= 0.8 * len(clean)
+    assert all(r.lang == ("aa", "bb")[r.doc_id % 2] for r in got)
