@@ -69,9 +69,8 @@ def review_words_by_score_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_answer_lag_query(spark: SparkSession, folder: str) -> DataFrame:
-    return review_answer_lag(Tables(spark, folder).rows(
-        "reviews", "review_id", "order_id", "review_score", "review_creation_date",
-        "review_answer_timestamp"))
+    # Repeated rows don't change a review's first answer, so the comments need not be read to find them.
+    return review_answer_lag(Tables(spark, folder).raw("reviews"))
 
 
 REVIEW_ANSWER_LAG_SQL = f"""
