@@ -21,7 +21,7 @@ because the key includes a unique tie-breaker.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,35 @@ def quantile_score(df: DataFrame, order: Sequence[Column], name: str, buckets: i
     return ranked.withColumn(name, ntile_from_position(F.col("__pos"), n, buckets)).drop("__pos")
 
 
+def quantile_scores(df: DataFrame, values: Mapping[str, Column], tiebreak: str, buckets: int = 5) -> DataFrame:
+    """Several equal-count buckets 1..``buckets`` of every row, from one sort.
+
+    ``values`` maps each new column to what it ranks, ascending with NULLs first; all need
+    one type. ``tiebreak`` is a unique column. Only values and ``tiebreak`` are sorted. The
+    first row of each bucket reaches the driver, and every row is then scored by comparing it
+    with these, without a join.
+    """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    names = sorted(values)
+    stacked = df.select(tiebreak, F.inline(F.array(*(
+        F.struct(F.lit(i).alias("__score"), values[name].alias("__value")) for i, name in enumerate(names)))))
+    ranked, rows = global_positions(stacked, [F.col(c).asc() for c in ("__score", "__value", tiebreak)], "__pos")
+    n = rows // len(names)
+    q, r = divmod(n, buckets)
+    starts = [start for b in range(1, buckets) if (start := b * q + min(b, r)) < n]
+    firsts = ranked.where(F.col("__pos").isin([i * n + start for i in range(len(names)) for start in starts])) \
+        .select("__score", "__value", tiebreak).collect()
+    kind = stacked.schema["__value"].dataType
+
+    def score(i: int, name: str) -> Column:
+        own = F.struct(values[name].alias("value"), F.col(tiebreak).alias("tie"))
+        reached = [(own >= F.struct(F.lit(first["__value"]).cast(kind).alias("value"), F.lit(first[tiebreak]).alias("tie")))
+                   .cast("int") for first in firsts if first["__score"] == i]
+        return sum(reached, F.lit(1))
+    return df.select("*", *(score(names.index(name), name).alias(name) for name in values))
+
+
 def tie_rank(df: DataFrame, value: str, order: Sequence[Column], tiebreak: Sequence[Column],
              rank_name: str = "rank") -> tuple[DataFrame, int]:
     """``RANK()`` over the whole table: 1 + rows ahead of the row's tie group.
