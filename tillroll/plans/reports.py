@@ -143,17 +143,12 @@ class RejectedLoad(RuntimeError):
                          + ", ".join(f"{table} ({n})" for table, n in self.violations.items()))
 
 
-def full_report_run(spark: SparkSession, src: str, target: str, out: str, mode: str = "skip", fmt: str = "parquet",
-                    files: Mapping[str, str] | None = None) -> DataFrame:
-    """Load (or skip), run the eleven analyses once, write CSVs, bundle and charts to the new folder ``out``.
+def write_reports(spark: SparkSession, snapshot: str, out: str) -> DataFrame:
+    """Run the eleven analyses once over ``snapshot``; write CSVs, bundle and charts to the new folder ``out``.
 
-    Returns ``report, row_count`` for the eleven CSV results. A rejected load stops
-    the run, also where an older snapshot exists. ``fmt`` and ``files`` are as in ``load``.
+    Returns ``report, row_count`` for the eleven CSV results.
     """
-    result = load(spark, src, target, mode=mode, fmt=fmt, files=files)
-    if result.action == "rejected":
-        raise RejectedLoad(result.report)
-    results = compute_results(spark, result.snapshot, os.path.join(out, "results"))
+    results = compute_results(spark, snapshot, os.path.join(out, "results"))
     counts = []
     for name, df in results.items():
         written = export_csv(spark, df, os.path.join(out, "csv"), name,
@@ -165,21 +160,43 @@ def full_report_run(spark: SparkSession, src: str, target: str, out: str, mode:
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def loaded_snapshot(spark: SparkSession, src: str, target: str, mode: str, fmt: str = "parquet",
+                    files: Mapping[str, str] | None = None) -> str:
+    """Folder of the snapshot to report on after a load; a rejected load stops here."""
+    result = load(spark, src, target, mode=mode, fmt=fmt, files=files)
+    if result.action == "rejected":
+        raise RejectedLoad(result.report)
+    return result.snapshot
+
+
+def full_report_run(spark: SparkSession, src: str, target: str, out: str, mode: str = "skip", fmt: str = "parquet",
+                    files: Mapping[str, str] | None = None) -> DataFrame:
+    """Load (or skip), then :func:`write_reports`.
+
+    A rejected load stops the run, also where an older snapshot exists. ``fmt`` and ``files`` are as in ``load``.
+    """
+    return write_reports(spark, loaded_snapshot(spark, src, target, mode, fmt, files), out)
+
+
 REPORTS = "reports-"
 DONE = "_COMPLETE"
 
 
+def publish_reports(spark: SparkSession, snapshot: str, out: str) -> DataFrame:
+    """Write the reports on ``snapshot`` to a new folder in ``out``, marked when it is whole."""
+    folder = os.path.join(out, f"{REPORTS}{fs.version_stamp()}-{os.urandom(4).hex()}")
+    counts = write_reports(spark, snapshot, folder)
+    fs.write_text(spark, os.path.join(folder, DONE), snapshot)
+    return counts
+
+
 def refresh(spark: SparkSession, export: str, files: Mapping[str, str], target: str, out: str) -> DataFrame:
     """Replace tables and reports by those of a CSV export whose files have names of their own.
 
-    Each run writes its reports to a new folder in ``out``, marked when it is whole. A run that
-    finds files missing (``MissingInputs``) or rows that break a rule (``RejectedLoad``) writes none, and
-    the earlier tables and reports stay as they are; :func:`current_reports` names the latest.
+    A run that finds files missing (``MissingInputs``) or rows that break a rule (``RejectedLoad``) writes
+    no reports, and the earlier tables and reports stay as they are; :func:`current_reports` names the latest.
     """
-    folder = os.path.join(out, f"{REPORTS}{fs.version_stamp()}-{os.urandom(4).hex()}")
-    counts = full_report_run(spark, export, target, folder, mode="replace", fmt="csv", files=files)
-    fs.write_text(spark, os.path.join(folder, DONE), "")
-    return counts
+    return publish_reports(spark, loaded_snapshot(spark, export, target, "replace", "csv", files), out)
 
 
 def current_reports(spark: SparkSession, out: str) -> str | None:
@@ -188,6 +205,12 @@ def current_reports(spark: SparkSession, out: str) -> str | None:
     return next((f for f in reversed(folders) if fs.exists(spark, os.path.join(f, DONE))), None)
 
 
+def reported_snapshot(spark: SparkSession, out: str) -> str | None:
+    """Folder of the tables that the newest whole set of reports was computed from, or None."""
+    folder = current_reports(spark, out)
+    return None if folder is None else fs.read_text(spark, os.path.join(folder, DONE))
+
+
 # ---------------------------------------------------------------- jobs
 
 
