@@ -77,6 +77,19 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_longer_texts_in_other_languages_go(spark):
+    # Invented languages; the third one is never learned.
+    words = {"aa": ["kato", "rilo", "mako", "tilo"], "bb": ["schur", "bracht", "gewelt", "nacht"], "cc": ["wyzg", "pfuj", "dqyx"]}
+    pick = random.Random(4)
+    rows = [(i, " ".join(pick.choices(words[lang], k=80)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    odd = [(100, " ".join(pick.choices(words["cc"], k=80)), None), (101, "wyzg pfuj", None), (102, "kato " * 80, None),
+           (103, "wyzg" + " 12" * 200, "bb"), (104, None, "aa"), (105, "1 2", None)]
+    docs = spark.createDataFrame(rows + odd, DOCS + ", lang string")
+    got = language_id.in_learned_languages(docs, language_id.fit_profiles(docs.where("doc_id < 100")))
+    assert {r.doc_id for r in got.collect()} == {*range(80), 101, 102, 103}
+    assert language_id.in_learned_languages(docs.limit(0), language_id.fit_profiles(docs.limit(0))).count() == 0
+
+
 def test_text_vectors_do_not_depend_on_pieces(monkeypatch):
     from tillroll.llm import letters
     texts = made_up(5, 5, 200) + ODD

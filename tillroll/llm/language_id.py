@@ -26,6 +26,8 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 # Training texts per language: enough for a stable prototype at any corpus size.
 TEXTS_PER_LANGUAGE = 2000
+# A text with fewer letters says too little to tell a language that was never learned.
+LETTERS_TO_JUDGE = 200
 # Three-letter codes below this bound are counted in a table, others are sorted.
 TABLE_SIZE = 1 << 24
 
@@ -156,6 +158,22 @@ def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return with_results(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, predict)
 
 
+def in_learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """``predict_languages`` without the texts that are in none of the learned languages.
+
+    These are texts without letters, and longer ones whose cosine is less than half of what 99 % of the
+    documents labelled with the predicted language reach. A language without labelled documents has no such bound.
+    """
+    judged = predict_languages(docs.select("text", F.col("lang").cast("string").alias("lang")), profiles)
+    reached = judged.where((F.col("lang") == F.col("lang_pred")) & (F.length("text") >= LETTERS_TO_JUDGE)) \
+        .groupBy("lang").agg(F.percentile_approx("score", 0.01).alias("score")).collect()
+    floors = F.create_map(*(F.lit(x) for r in reached for x in (r.lang, r.score / 2)), F.lit(UNKNOWN), F.lit(0.0))
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    return predict_languages(docs, profiles).where(
+        (F.col("lang_pred") != UNKNOWN)
+        & ((F.col("score") >= F.coalesce(floors[F.col("lang_pred")], F.lit(0.0))) | (letters < LETTERS_TO_JUDGE)))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The document's fold: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
