@@ -16,9 +16,8 @@ from tillroll.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a recognisable language, with ``lang`` set to that language."""
-    found = language_id.predict_languages(docs, language_id.fit_profiles(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN) \
+    """Documents in one of the labelled languages, with ``lang`` set to that language."""
+    return language_id.in_learned_languages(docs, language_id.fit_profiles(docs)) \
         .withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
