@@ -161,13 +161,13 @@ def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def in_learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``predict_languages`` without the texts that are in none of the learned languages.
 
-    These are texts without letters, and longer ones whose cosine is less than half of what 99 % of the
-    documents labelled with the predicted language reach. A language without labelled documents has no such bound.
+    These are texts without letters, and longer ones whose cosine is less than a third of what 99 % of the
+    documents labelled with the predicted language reach; a single word repeated stays above that. A language without labelled documents has no such bound.
     """
     judged = predict_languages(docs.select("text", F.col("lang").cast("string").alias("lang")), profiles)
     reached = judged.where((F.col("lang") == F.col("lang_pred")) & (F.length("text") >= LETTERS_TO_JUDGE)) \
         .groupBy("lang").agg(F.percentile_approx("score", 0.01).alias("score")).collect()
-    floors = F.create_map(*(F.lit(x) for r in reached for x in (r.lang, r.score / 2)), F.lit(UNKNOWN), F.lit(0.0))
+    floors = F.create_map(*(F.lit(x) for r in reached for x in (r.lang, r.score / 3)), F.lit(UNKNOWN), F.lit(0.0))
     letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     return predict_languages(docs, profiles).where(
         (F.col("lang_pred") != UNKNOWN)
