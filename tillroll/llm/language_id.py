@@ -162,7 +162,8 @@ def in_learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``predict_languages`` without the texts that are in none of the learned languages.
 
     These are texts without letters, and longer ones whose cosine is less than a third of what 99 % of the
-    documents labelled with the predicted language reach; a single word repeated stays above that. A language without labelled documents has no such bound.
+    documents labelled with the predicted language reach; a single word repeated stays above that.
+    A language without labelled documents has no such bound.
     """
     judged = predict_languages(docs.select("text", F.col("lang").cast("string").alias("lang")), profiles)
     reached = judged.where((F.col("lang") == F.col("lang_pred")) & (F.length("text") >= LETTERS_TO_JUDGE)) \
