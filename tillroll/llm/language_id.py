@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.letters import encode, pieces, with_results
+from tillroll.session import scratch_dir
 from tillroll.sources.tables import table_path
 
 DIMENSIONS = 512
@@ -165,12 +166,16 @@ def in_learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     documents labelled with the predicted language reach; a single word repeated stays above that.
     A language without labelled documents has no such bound.
     """
-    judged = predict_languages(docs.select("text", F.col("lang").cast("string").alias("lang")), profiles)
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "languages")
+    # Written once: the bounds come from all scores, so the texts would otherwise be scored twice.
+    predict_languages(docs, profiles).write.parquet(path)
+    judged = spark.read.parquet(path)
     reached = judged.where((F.col("lang") == F.col("lang_pred")) & (F.length("text") >= LETTERS_TO_JUDGE)) \
-        .groupBy("lang").agg(F.percentile_approx("score", 0.01).alias("score")).collect()
-    floors = F.create_map(*(F.lit(x) for r in reached for x in (r.lang, r.score / 3)), F.lit(UNKNOWN), F.lit(0.0))
+        .groupBy("lang_pred").agg(F.percentile_approx("score", 0.01).alias("score")).collect()
+    floors = F.create_map(*(F.lit(x) for r in reached for x in (r.lang_pred, r.score / 3)), F.lit(UNKNOWN), F.lit(0.0))
     letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
-    return predict_languages(docs, profiles).where(
+    return judged.where(
         (F.col("lang_pred") != UNKNOWN)
         & ((F.col("score") >= F.coalesce(floors[F.col("lang_pred")], F.lit(0.0))) | (letters < LETTERS_TO_JUDGE)))
 
