@@ -84,7 +84,12 @@ def cohort_revenue_retention(purchases: DataFrame, buyers: DataFrame,
     grouped = _with_cohort(monthly).groupBy("cohort_month", "month_number").agg(
         F.sum("orders").alias("orders"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
-    return grouped.withColumn("first_revenue", _at_start("revenue")).select(
+    return revenue_shares(grouped)
+
+
+def revenue_shares(sums: DataFrame) -> DataFrame:
+    """Orders and revenue per cohort and month offset, with the share of the first month's revenue."""
+    return sums.withColumn("first_revenue", _at_start("revenue")).select(
         "cohort_month", "month_number", F.col("orders").cast("bigint"), "revenue",
         pct("revenue", "first_revenue").alias("revenue_pct_of_first"))
 

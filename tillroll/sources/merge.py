@@ -35,6 +35,7 @@ PREFIX = "version-"
 BUCKET = "bucket"
 # Buckets of a new table: enough that a small batch touches little of a large table.
 BUCKETS = 64
+NEWEST = "newest"
 
 
 @dataclass
@@ -67,8 +68,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def read_version(spark: SparkSession, root: str) -> Version | None:
-    folder = current_version(spark, root)
+def read_version(spark: SparkSession, root: str, folder: str | None = NEWEST) -> Version | None:
+    """The version in ``folder``, by default the newest one; None has no version."""
+    if folder == NEWEST:
+        folder = current_version(spark, root)
     if folder is None:
         return None
     stored = json.loads(fs.read_text(spark, os.path.join(folder, MARKER)))
@@ -79,12 +82,12 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def _publish(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str], buckets: int,
-             kept: dict[int, tuple[str, int]]) -> str:
-    """Write ``df`` as a version that has the buckets ``kept`` besides its own."""
+def publish_parts(spark: SparkSession, df: DataFrame, root: str, bucket: Column, buckets: int,
+                  kept: dict[int, tuple[str, int]]) -> str:
+    """Write ``df``, dealt by ``bucket``, as a version that has the buckets ``kept`` besides its own."""
     name = f"{PREFIX}{fs.version_stamp()}-{os.urandom(4).hex()}"
     folder = os.path.join(root, name)
-    df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET) \
+    df.withColumn(BUCKET, bucket).repartition(BUCKET) \
         .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     own = {}
     if any(d.startswith(f"{BUCKET}=") for d in fs.list_dirs(spark, folder)):
@@ -95,26 +98,31 @@ def _publish(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str],
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str], buckets: int = BUCKETS) -> str:
     """Publish ``df`` as the whole table; ``key`` deals its rows to ``buckets`` buckets."""
-    return _publish(spark, df, root, key, buckets, {})
+    return publish_parts(spark, df, root, bucket_of(key, buckets), buckets, {})
 
 
-def _read_parts(spark: SparkSession, root: str, version: Version | None, schema, only: set[int] | None = None) -> DataFrame:
+def read_parts(spark: SparkSession, root: str, version: Version | None, schema, only: set[int] | None = None) -> DataFrame:
+    """Rows of ``version``, or of its buckets ``only``; no rows where there is no version."""
     folders = [os.path.join(root, name, f"{BUCKET}={b}") for b, (name, _) in (version.parts if version else {}).items()
                if only is None or b in only]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
-    return _read_parts(spark, root, read_version(spark, root), schema)
+    return read_parts(spark, root, read_version(spark, root), schema)
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str]) -> MergeResult:
-    """Upsert ``batch`` into the table at ``root`` by ``key``."""
-    version = read_version(spark, root)
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str], base: str | None = NEWEST) -> MergeResult:
+    """Upsert ``batch`` into the table at ``root`` by ``key``.
+
+    ``base`` is the folder of the version to start from, None an empty table.
+    """
+    folder = current_version(spark, root) if base == NEWEST else base
+    version = read_version(spark, root, folder)
     buckets = version.buckets if version else BUCKETS
     incoming = batch.distinct()
     others = [c for c in batch.columns if c not in key]
-    old = _read_parts(spark, root, version, batch.schema).select(
+    old = read_parts(spark, root, version, batch.schema).select(
         *key, *(F.col(c).alias(f"__old_{c}") for c in others), F.lit(True).alias("__known"))
     compared = incoming.join(old, key, "left")
     same = reduce(lambda a, b: a & b,
@@ -127,11 +135,10 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str]
         counts[name] += rows
         if name != "unchanged":
             touched.add(bucket)
-    folder = current_version(spark, root)
     if touched or version is None:
         winners = incoming.where(bucket_of(key, buckets).isin(touched)).dropDuplicates(key)
-        stay = _read_parts(spark, root, version, batch.schema, touched).join(winners.select(*key), key, "left_anti")
+        stay = read_parts(spark, root, version, batch.schema, touched).join(winners.select(*key), key, "left_anti")
         kept = {b: part for b, part in (version.parts if version else {}).items() if b not in touched}
-        folder = _publish(spark, stay.unionByName(winners), root, key, buckets, kept)
-        version = read_version(spark, root)
+        folder = publish_parts(spark, stay.unionByName(winners), root, bucket_of(key, buckets), buckets, kept)
+        version = read_version(spark, root, folder)
     return MergeResult(**counts, rows_after=version.rows, version=folder)
