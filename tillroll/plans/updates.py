@@ -130,7 +130,7 @@ def _part_of(period: str) -> Column:
 
 
 def _replace(spark: SparkSession, root: str, folder: str | None, stored: DataFrame, fresh: DataFrame,
-             part: Column) -> tuple[str | None, int, int, int]:
+             part: Column, buckets: int) -> tuple[str | None, int, int, int]:
     """Publish ``fresh`` in place of ``stored``, which covers the same buckets; equal buckets keep their files.
 
     Returns the version's folder, its rows, the rows that are new and those that are gone.
@@ -142,16 +142,17 @@ def _replace(spark: SparkSession, root: str, folder: str | None, stored: DataFra
     version = read_version(spark, root, folder)
     if touched:
         kept = {b: place for b, place in (version.parts if version else {}).items() if b not in touched}
-        folder = publish_parts(spark, fresh.where(part.isin(list(touched))), root, part, BUCKETS, kept)
+        folder = publish_parts(spark, fresh.where(part.isin(list(touched))), root, part, buckets, kept)
         version = read_version(spark, root, folder)
     return folder, version.rows if version else 0, sum(new.values()), sum(gone.values())
 
 
-def apply_delivery(spark: SparkSession, root: str, delivery: Mapping[str, DataFrame]) -> DataFrame:
+def apply_delivery(spark: SparkSession, root: str, delivery: Mapping[str, DataFrame], buckets: int = BUCKETS) -> DataFrame:
     """Merge the rows of ``delivery`` (table name to rows) and bring the four reports up to date.
 
     Returns ``report, rows_after, rows_new, rows_gone``, compared with the release before. A delivery
     without new or changed rows publishes nothing. Rows are never deleted; repeated rows count once.
+    ``buckets`` is how many parts new tables are dealt to: the more, the less of a large table a small delivery rewrites.
     """
     checkpoint_dir(spark)
     old = current_release(spark, root)
@@ -162,12 +163,13 @@ def apply_delivery(spark: SparkSession, root: str, delivery: Mapping[str, DataFr
         key = list(TABLES[name].key)
         changed[name] = changed_rows(rows.select(*TABLES[name].column_names), before[name], key).checkpoint()
         if not changed[name].isEmpty():
-            release[name] = merge_batch(spark, os.path.join(root, name), changed[name], key, old.get(name)).version
+            release[name] = merge_batch(spark, os.path.join(root, name), changed[name], key, old.get(name), buckets).version
     stored = {r: read_released(spark, root, r, old) for r in REPORT_COLUMNS}
     if release == old:
         return _summary(spark, {r: (df.count(), 0, 0) for r, df in stored.items()})
 
-    tables = {t: read_released(spark, root, t, release) for t in UPDATED_TABLES}
+    tables = {t: before[t] if release.get(t) == old.get(t) else read_released(spark, root, t, release)
+              for t in UPDATED_TABLES}
     orders = _orders_concerned(changed, tables).checkpoint()
     # An order counts where it was and where it is now: its time, its buyer or the buyer's person may have changed.
     images = [(state["purchases"].join(orders, "order_id", "left_semi"), state["buyers"]) for state in (before, tables)]
@@ -175,11 +177,12 @@ def apply_delivery(spark: SparkSession, root: str, delivery: Mapping[str, DataFr
     persons = reduce(DataFrame.union, (person_orders(*image).select("customer_unique_id") for image in images)) \
         .distinct().checkpoint()
 
-    bucket = bucket_of(["customer_unique_id"], BUCKETS)
-    buckets = {r[0] for r in persons.select(bucket).distinct().collect()}
     folder = os.path.join(root, "customer_metrics")
-    metrics = read_parts(spark, folder, read_version(spark, folder, old.get("customer_metrics")),
-                         REPORT_COLUMNS["customer_metrics"], buckets)
+    version = read_version(spark, folder, old.get("customer_metrics"))
+    buckets = version.buckets if version else buckets
+    bucket = bucket_of(["customer_unique_id"], buckets)
+    metrics = read_parts(spark, folder, version, REPORT_COLUMNS["customer_metrics"],
+                         {r[0] for r in persons.select(bucket).distinct().collect()})
     renewed = {
         "monthly_funnel": (stored["monthly_funnel"], _monthly_funnel(stored["monthly_funnel"], touched, tables),
                            _part_of("month")),
@@ -193,9 +196,9 @@ def apply_delivery(spark: SparkSession, root: str, delivery: Mapping[str, DataFr
     }
     counts = {}
     for name, (earlier, fresh, part) in renewed.items():
-        version, *counts[name] = _replace(spark, os.path.join(root, name), old.get(name), earlier, fresh, part)
-        if version:
-            release[name] = version
+        written, *counts[name] = _replace(spark, os.path.join(root, name), old.get(name), earlier, fresh, part, buckets)
+        if written:
+            release[name] = written
     fs.write_text(spark, os.path.join(root, f"{RELEASE}{fs.version_stamp()}-{os.urandom(4).hex()}", MARKER),
                   json.dumps(release))
     return _summary(spark, counts)

@@ -112,14 +112,15 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     return read_parts(spark, root, read_version(spark, root), schema)
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str], base: str | None = NEWEST) -> MergeResult:
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: list[str], base: str | None = NEWEST,
+                buckets: int = BUCKETS) -> MergeResult:
     """Upsert ``batch`` into the table at ``root`` by ``key``.
 
-    ``base`` is the folder of the version to start from, None an empty table.
+    ``base`` is the folder of the version to start from, None an empty table. ``buckets`` counts only for a new table.
     """
     folder = current_version(spark, root) if base == NEWEST else base
     version = read_version(spark, root, folder)
-    buckets = version.buckets if version else BUCKETS
+    buckets = version.buckets if version else buckets
     incoming = batch.distinct()
     others = [c for c in batch.columns if c not in key]
     old = read_parts(spark, root, version, batch.schema).select(
