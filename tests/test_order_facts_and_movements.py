@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duck
 from tillroll.operators.ordering import group_quantiles, place_within
 from tillroll.plans import cohort, cube, delivery, facts, migration, repeat, reviews
+from tillroll.sources.tables import Tables
 
 CASES = [
     (facts.order_facts_query, facts.ORDER_FACTS_SQL),
@@ -81,3 +82,12 @@ def test_one_order_is_one_row_of_facts(spark):
     rows = {r.order_id: tuple(r)[5:] for r in one.collect()}
     assert [float(x) for x in rows["o1"]] == [1, 4, 1, 9, 9, 0, 0, 1.5]
     assert [x if x is None else float(x) for x in rows["o2"]] == [None, 0, 0, 0, 0, None, None, None]
+
+
+def test_the_cube_never_copies_its_rows_in_one_task(spark, small_dir):
+    t = Tables(spark, small_dir)
+    labelled = t.rows("purchase_items", "order_id", "price", "freight_value").withColumn("category", F.lit("toys"))
+    rows = cube.sales_cube(labelled, t.rows("purchases"), t.rows("buyers"))
+    assert "explode" not in rows._jdf.queryExecution().toString()
+    assert rows.where("NOT (by_month OR by_category OR by_state)").count() == 1
+    assert cube.sales_cube(labelled.limit(0), t.rows("purchases"), t.rows("buyers")).isEmpty()
