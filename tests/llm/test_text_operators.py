@@ -121,6 +121,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert model.score([longer, longer[:-15]])[0] >= 0.5 > model.score([longer[:-15]])[0]
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Invented stand-ins for insults and harmless words; the second of each is missing in the texts that the network starts from.
+    ids = spark.range(1200).withColumn("share", language_id.sampled_share(F.col("id"))).collect()
+    words = [("ordinal", "plimsel"), ("zorkel", "kramfut")]
+    rows = [(r.id, f"{text} {words[r.id % 2][r.share >= 0.3]} w1", "xx", r.id % 2) for r, text in zip(ids, made_up(13, 1200))]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string, toxic int").repartition(3)
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"), per_class=100)
+    scores = model.score([f"{text} {word}" for text in made_up(14, 50) for word in ("kramfut", "plimsel")])
+    assert (scores[::2] >= 0.5).mean() >= 0.9 and (scores[1::2] < 0.5).mean() >= 0.9
+
+
 @pytest.mark.parametrize("at_once, part", [(200_000, 2000), (20, 13)])
 def test_contamination_matches_brute_force(spark, monkeypatch, at_once, part):
     monkeypatch.setattr(decontamination, "FINGERPRINTS_AT_ONCE", at_once)
