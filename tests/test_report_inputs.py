@@ -9,6 +9,7 @@ from tillroll.operators.validate import unique_by_hash
 from tillroll.plans import cohort, funnel, repeat
 from tillroll.plans.reports import compute_results
 from tillroll.schemas import TABLES
+from tillroll.sources.snapshot import write_snapshot_table
 from tillroll.sources.tables import Tables, table_path
 
 
@@ -41,3 +42,9 @@ def test_analyses_share_the_orders_of_persons(spark, odd_dir, tmp_path):
                         "cohort_retention": cohort.cohort_retention_query, "repeat_rate": repeat.repeat_rate_query,
                         "repeat_intervals": repeat.repeat_intervals_query}.items():
         assert sorted(map(str, results[name].collect())) == sorted(map(str, query(spark, odd_dir).collect())), name
+
+
+def test_snapshot_tables_are_stored_small(spark, tmp_path):
+    write_snapshot_table(spark.createDataFrame([("a", "b")], TABLES["category_names"].schema), str(tmp_path), "category_names")
+    files = [f for f in os.listdir(table_path(str(tmp_path), "category_names")) if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
