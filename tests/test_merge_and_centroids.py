@@ -1,6 +1,8 @@
 import pytest
 
 from tillroll.operators.geo import zip_centroids
+from tillroll.operators import lookup
+from tillroll.sources import merge
 from tillroll.sources.merge import merge_batch, publish_version, read_current, read_version
 
 
@@ -37,3 +39,28 @@ def test_centroids_keep_all_digits_of_coordinates(spark):
     found = zip_centroids(points).first()
     assert found.lat == pytest.approx(sum(lats) / 2, abs=1e-13)
     assert found.lng == pytest.approx(sum(lngs) / 2, abs=1e-13)
+
+
+def test_merge_shuffles_only_rows_whose_key_is_in_the_batch(spark, tmp_path, monkeypatch):
+    root, shuffled = str(tmp_path / "items"), []
+    data = spark.range(1000).selectExpr("id", "'old' AS value")
+    publish_version(spark, data, root, ["id"], buckets=2)
+    publish = merge.publish_parts
+
+    def noted(spark, df, *rest):
+        shuffled.append(df.count())
+        return publish(spark, df, *rest)
+    monkeypatch.setattr(merge, "publish_parts", noted)
+    result = merge_batch(spark, root, spark.createDataFrame([(7, "new"), (8, "new"), (2000, "new")], data.schema), ["id"])
+    assert (result.inserted, result.updated, result.rows_after) == (1, 2, 1001) and shuffled == [3]
+    assert read_current(spark, root, data.schema).where("value = 'new'").count() == 3
+
+
+def test_lookup_finds_the_same_rows_with_many_keys_as_with_few(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (3, "c")], "id long, value string")
+    keys = spark.createDataFrame([("c",), (None,), ("x",)], "value string")
+    for most in (10, 0):
+        monkeypatch.setattr(lookup, "MOST_HASHES", most)
+        found = lookup.Lookup(keys, ["value"])
+        assert [tuple(r) for r in found.rows(df).collect()] == [(3, "c"), (3, "c")]
+        assert found.near(df).count() + found.far(df).count() == 4
