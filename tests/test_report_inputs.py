@@ -1,15 +1,19 @@
 """What reports and loads share instead of computing it several times."""
 
 import os
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.functions.ids import packed, unpacked
 from tillroll.operators import quarantine
 from tillroll.operators.validate import unique_by_hash
 from tillroll.plans import cohort, funnel, repeat
 from tillroll.plans.reports import compute_results
 from tillroll.schemas import TABLES
-from tillroll.sources.snapshot import write_snapshot_table
+from tillroll.sources.snapshot import hashed_ids, load, write_snapshot_table
 from tillroll.sources.tables import Tables, table_path
 
 
@@ -48,3 +52,31 @@ def test_snapshot_tables_are_stored_small(spark, tmp_path):
     write_snapshot_table(spark.createDataFrame([("a", "b")], TABLES["category_names"].schema), str(tmp_path), "category_names")
     files = [f for f in os.listdir(table_path(str(tmp_path), "category_names")) if f.startswith("part-")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_packed_ids_are_short_and_equal_only_for_equal_text(spark):
+    texts = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef" * 2 + "\n", "0123456789abcdef", "é", "", "\x00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed(F.col("t")).alias("p"))
+    got = rows.select("t", "p", unpacked(F.col("p")).alias("back")).collect()
+    assert all(r.t == r.back for r in got) and len({r.p and bytes(r.p) for r in got}) == len(texts)
+    assert len(got[0].p) == 16
+
+
+# The rows are made up for the test.
+def test_reports_on_a_snapshot_join_orders_by_hashes(spark, tmp_path):
+    day = datetime(2018, 1, 1)
+    rows = {"buyers": [("c1", "p", "1", "x", "SP"), ("c2", "p", "1", "x", "SP")], "sellers": [("s", "1", "x", "SP")],
+            "products": [("a", "toys") + (None,) * 7], "category_names": [("toys", None)], "geolocation": [],
+            "purchases": [("o1", "c1", "delivered", day) + (None,) * 4, ("o2", "c2", "delivered", day + timedelta(3)) + (None,) * 4],
+            "purchase_items": [("o1", 1, "a", "s", None, Decimal(5), Decimal(1)), ("o2", 1, "a", "s", None, Decimal(7), Decimal(1))],
+            "payments": [("o1", 1, "card", 1, Decimal(6)), ("o2", 1, "card", 1, Decimal(8))], "reviews": []}
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLES[name].schema).write.parquet(table_path(str(tmp_path / "in"), name))
+    folder = load(spark, str(tmp_path / "in"), str(tmp_path / "out")).snapshot
+    assert hashed_ids(spark, folder) == ["customer_id", "order_id", "product_id", "seller_id"]
+    results = compute_results(spark, folder, str(tmp_path / "work"))
+    assert dict(spark.read.parquet(str(tmp_path / "work" / "person_orders")).dtypes)["order_id"] == "bigint"
+    assert results["gmv_top20"].first().customer_unique_id == "p"
+    plain = compute_results(spark, str(tmp_path / "in"), str(tmp_path / "plain"))
+    for name, df in results.items():
+        assert sorted(map(str, df.collect())) == sorted(map(str, plain[name].collect())), name
